@@ -1,0 +1,22 @@
+"""Size-checked broadcast joins.
+
+A dimension is broadcast to every task only after its row count has been measured
+and found under a bound; otherwise the join is left to a shuffle, where adaptive
+query execution can still split a skewed partition.  Dimensions are written tables
+or small projections of them, so the count is cheap.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may have to be broadcast: at ~200 bytes a row, about 100 MB.
+BROADCAST_ROW_LIMIT = 500_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
