@@ -88,17 +88,30 @@ def first_load(batch: DataFrame, spec: HistorySpec, run_ts) -> DataFrame:
     )
 
 
+def _recency(prefix: str, spec: HistorySpec) -> Column:
+    """Sortable (has date, date, completeness) of a stored or incoming version."""
+    at = F.col(f"{prefix}.{spec.order_by}")
+    filled = F.lit(0)
+    for c in spec.columns:
+        filled = filled - F.col(f"{prefix}.{c}").isNull().cast("int")
+    return F.struct(at.isNotNull().alias("has"), at.alias("at"), filled.alias("filled"))
+
+
 def apply_batch(
     target: DataFrame,
     batch: DataFrame,
     spec: HistorySpec,
     run_ts,
     null_safe: bool = True,
+    only_newer: bool = False,
 ) -> DataFrame:
     """The history table after applying ``batch`` at ``run_ts``.
 
     ``null_safe=False`` reproduces the plain ``!=`` change test, under which a value
-    appearing in or vanishing from a column is not a change.
+    appearing in or vanishing from a column is not a change.  With ``only_newer`` an
+    incoming row replaces the current version only when it is more recent by the
+    spec's ``order_by`` column (NULL oldest) or as recent and more complete; older
+    arrivals are dropped.  That makes the result independent of arrival order.
     """
     key, cols, stamp = spec.key, list(spec.columns), spec.stamp(run_ts)
     is_open = F.coalesce(F.col(spec.current), F.lit(False)) & F.col(key).isNotNull()
@@ -118,6 +131,8 @@ def apply_batch(
     for c in spec.tracked:
         differs = differs | _differs(f"_t.{c}", f"_b.{c}", null_safe)
     has_old, has_new = F.col("_t").isNotNull(), F.col("_b").isNotNull()
+    if only_newer:
+        differs = differs & (_recency("_b", spec) > _recency("_t", spec))
     changed = has_old & has_new & differs
 
     expired = F.struct(

@@ -91,23 +91,13 @@ def _basic_text(key: str) -> Column:
     return F.when(F.map_contains_key(basic, key), basic[key]).otherwise(F.lit(""))
 
 
-def registry_extract_rows(
-    responses: DataFrame, run_date: dt.date = RUN_DATE, latest: bool = True
-) -> DataFrame:
-    """One row per registered provider from landed search and detail responses.
+def flatten_details(details: DataFrame, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Provider rows from chosen detail responses (``status``, ``body``).
 
-    Only numbers some successful search listed count; for each, only its latest
-    detail response (``latest=False``: earliest) is used, and it yields rows only when
-    it succeeded and has results.  Individuals are named by their own names,
-    organisations by their authorized official's.
+    Only successful responses with results yield rows, one per result.  Individuals
+    are named by their own names, organisations by their authorized official's.
     """
-    details = _pick_response(
-        responses.filter(F.col("request_kind") == "detail"), "request_key", latest
-    )
-    listed = details.join(
-        searched_numbers(responses), details["request_key"] == F.col("number"), "left_semi"
-    )
-    results = listed.filter(F.col("status") == 200).select(
+    results = details.filter(F.col("status") == 200).select(
         F.explode(F.from_json("body", DETAIL_BODY)["results"]).alias("r")
     )
     individual = F.coalesce(F.col("r.enumeration_type") == F.lit(INDIVIDUAL), F.lit(False))
@@ -126,6 +116,23 @@ def registry_extract_rows(
     )
 
 
+def registry_extract_rows(
+    responses: DataFrame, run_date: dt.date = RUN_DATE, latest: bool = True
+) -> DataFrame:
+    """One row per registered provider from landed search and detail responses.
+
+    Only numbers some successful search listed count; for each, only its latest
+    detail response (``latest=False``: earliest) is used.
+    """
+    details = _pick_response(
+        responses.filter(F.col("request_kind") == "detail"), "request_key", latest
+    )
+    listed = details.join(
+        searched_numbers(responses), details["request_key"] == F.col("number"), "left_semi"
+    )
+    return flatten_details(listed, run_date)
+
+
 def registry_history(responses: DataFrame, first_run, second_run) -> DataFrame:
     """Registry history over two extract runs: earliest details, then latest ones."""
     first = registry_extract_rows(responses, first_run, latest=False)
