@@ -25,16 +25,17 @@ def text_schema(columns: Sequence[str]) -> T.StructType:
 
 
 def read_landing_csv(
-    spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]
+    spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], null_value: str = ""
 ) -> DataFrame:
     """Read headed CSV drops as text, with each row's file path in ``source_file``.
 
     ``enforceSchema=False`` makes Spark compare every file's header with ``columns``
-    and fail on a mismatch.
+    and fail on a mismatch.  ``null_value`` is the drop's text for a missing value.
     """
     df = (
         spark.read.schema(text_schema(columns))
         .option("header", True)
+        .option("nullValue", null_value)
         .option("enforceSchema", False)
         .option("multiLine", True)
         .csv(paths if isinstance(paths, str) else list(paths))

@@ -25,11 +25,17 @@ def start_claims_bronze(
     rules=CLAIM_PATH_TAGS,
     files_per_batch: int = 100,
     available_now: bool = True,
+    null_value: str = "",
 ) -> StreamingQuery:
-    """Start appending newly landed claim files to bronze claims."""
+    """Start appending newly landed claim files to bronze claims.
+
+    ``null_value`` is the text a drop uses for a missing value; with a marker such as
+    ``\\N`` an empty field stays an empty string.
+    """
     landed = (
         spark.readStream.schema(text_schema(CLAIM_COLUMNS))
         .option("header", True)
+        .option("nullValue", null_value)
         .option("enforceSchema", False)
         .option("multiLine", True)
         .option("recursiveFileLookup", True)
