@@ -32,8 +32,12 @@ def provider_name() -> Column:
 
 
 def provider_departments(dim_provider: DataFrame, dim_department: DataFrame) -> DataFrame:
-    """Provider key with display name and the name of the provider's own department."""
-    dept = broadcast_if_small(dim_department.select(F.col("Dept_Id"), F.col("Name").alias("Dept_Name")))
+    """Provider key with display name and the name of the provider's own department.
+
+    Both dimensions are small; adaptive execution picks the join from their
+    measured sizes.
+    """
+    dept = dim_department.select(F.col("Dept_Id"), F.col("Name").alias("Dept_Name"))
     return dim_provider.join(dept, dim_provider["DeptID"] == dept["Dept_Id"], "left").select(
         F.col("ProviderID"), provider_name().alias("Provider_Name"), F.col("Dept_Name")
     )
@@ -56,7 +60,9 @@ def fact_with_provider_department(
 
 
 def _named_totals(per_provider: DataFrame, dim_provider, dim_department, groups, sums):
-    lookup = broadcast_if_small(provider_departments(dim_provider, dim_department))
+    # Per-provider totals have one row per provider, so this join is small on both
+    # sides and never skewed; adaptive execution chooses its strategy at run time.
+    lookup = provider_departments(dim_provider, dim_department)
     named = per_provider.join(lookup, per_provider["FK_ProviderID"] == lookup["ProviderID"], "left")
     return named.groupBy("Provider_Name", "Dept_Name", *groups).agg(
         *[money(F.sum(s)).alias(s) for s in sums]
