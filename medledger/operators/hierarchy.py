@@ -11,6 +11,8 @@ recomputes one level.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,27 +27,28 @@ def descend(links: DataFrame, starts: DataFrame, max_depth: int = MAX_DEPTH) ->
 
     ``links`` has columns ``parent`` and ``child``; ``starts`` has ``start`` and
     ``node``.  Returns ``start, node, depth`` with the start node itself at depth 0.
+
+    The link table is materialised once; each level is checkpointed on its own and
+    the nodes reached so far are the union of those level checkpoints, so no level
+    is ever recomputed or rewritten.
     """
     spark = links.sparkSession
     work_root(spark)  # make sure a checkpoint folder is configured
-    edges = links.select("parent", "child").dropDuplicates()
-    frontier = starts.select("start", "node").dropDuplicates().withColumn("depth", F.lit(0))
-    frontier = frontier.checkpoint()
-    reached = frontier
-    depth = 0
-    while True:
-        depth += 1
-        if depth > max_depth:
-            raise RuntimeError(f"hierarchy deeper than {max_depth} levels")
+    edges = links.select("parent", "child").dropDuplicates().checkpoint()
+    level = starts.select("start", "node").dropDuplicates().withColumn("depth", F.lit(0)).checkpoint()
+    levels = [level]
+    for depth in range(1, max_depth + 1):
+        reached = reduce(DataFrame.unionByName, levels).select("start", "node")
         step = (
-            frontier.join(edges, frontier["node"] == edges["parent"])
+            level.join(edges, level["node"] == edges["parent"])
             .select("start", F.col("child").alias("node"))
             .dropDuplicates()
-            .join(reached.select("start", "node"), ["start", "node"], "left_anti")
+            .join(reached, ["start", "node"], "left_anti")
             .withColumn("depth", F.lit(depth))
             .checkpoint()
         )
         if step.isEmpty():
-            return reached
-        reached = reached.unionByName(step).checkpoint()
-        frontier = step
+            return reduce(DataFrame.unionByName, levels)
+        levels.append(step)
+        level = step
+    raise RuntimeError(f"hierarchy deeper than {max_depth} levels")
