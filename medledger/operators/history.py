@@ -117,9 +117,8 @@ def apply_batch(
     is_open = F.coalesce(F.col(spec.current), F.lit(False)) & F.col(key).isNotNull()
     untouched = target.filter(~is_open).select(*spec.all_columns)
 
-    reduced = latest_per_key(batch, key, cols, spec.order_by)
-    incoming = reduced.filter(F.col(key).isNotNull())
-    incoming_unkeyed = reduced.filter(F.col(key).isNull())
+    incoming = latest_per_key(batch.filter(F.col(key).isNotNull()), key, cols, spec.order_by)
+    incoming_unkeyed = batch.filter(F.col(key).isNull()).select(*cols).dropDuplicates()
 
     old = target.filter(is_open).select(
         F.col(key).alias("_k"), F.struct(*spec.all_columns).alias("_t")
@@ -226,8 +225,8 @@ def upsert(
     kept.  Both sides are first reduced to one row per key.
     """
     cols = list(columns)
-    t = latest_per_key(target, key, cols).filter(F.col(key).isNotNull())
-    b = latest_per_key(batch, key, cols).filter(F.col(key).isNotNull())
+    t = latest_per_key(target.filter(F.col(key).isNotNull()), key, cols)
+    b = latest_per_key(batch.filter(F.col(key).isNotNull()), key, cols)
     joined = t.select(F.col(key).alias("_k"), F.struct(*cols).alias("_t")).join(
         b.select(F.col(key).alias("_k"), F.struct(*cols).alias("_b")), "_k", "full_outer"
     )

@@ -33,21 +33,19 @@ def latest_per_key(
 
     ``columns`` are the row's columns in output order.  ``order_by`` names the
     recency column; without it only completeness and the tie-break apply.
+
+    Both cases are one aggregation over one scan: the grouping is the key, plus the
+    whole row when the key is NULL, so NULL-key rows fall into one group per distinct
+    row (spread over the shuffle by their values) instead of one giant group.
     """
     cols = list(columns)
     recency = []
     if order_by is not None:
         recency = [F.col(order_by).isNotNull().alias("_has"), F.col(order_by).alias("_at")]
-    ranked = F.struct(
-        *recency,
-        (-null_count(cols)).alias("_filled"),
-        F.struct(*[F.col(c) for c in cols]).alias("_row"),
-    )
-    keyed = (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("_key"))
+    row = F.struct(*[F.col(c) for c in cols])
+    ranked = F.struct(*recency, (-null_count(cols)).alias("_filled"), row.alias("_row"))
+    return (
+        df.groupBy(F.col(key).alias("_key"), F.when(F.col(key).isNull(), row).alias("_unkeyed"))
         .agg(F.max(ranked).alias("_best"))
         .select(*[F.col("_best._row")[c].alias(c) for c in cols])
     )
-    unkeyed = df.filter(F.col(key).isNull()).select(*cols).dropDuplicates()
-    return keyed.unionByName(unkeyed)

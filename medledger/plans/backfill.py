@@ -121,6 +121,15 @@ def transactions_as_of(spark: SparkSession, source_dir: str, instant=AS_OF_INSTA
     return as_of(transaction_history(spark, source_dir), silver.TRANSACTIONS, instant)
 
 
+def encounter_history_as_of(spark: SparkSession, source_dir: str, instant=AS_OF_INSTANT) -> DataFrame:
+    """The encounter versions that were current at ``instant``.
+
+    Paired with ``transactions_as_of`` at the same instant, it lets visit counts be
+    reconciled with billing as both stood at a month end, before later corrections.
+    """
+    return as_of(encounter_history(spark, source_dir), silver.ENCOUNTERS, instant)
+
+
 def transaction_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each transaction changed by the second batch, the columns that changed."""
     return change_log(transaction_history(spark, source_dir), silver.TRANSACTIONS)

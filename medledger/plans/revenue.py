@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from medledger.functions.dates import month_label
 from medledger.functions.keys import prefixed_key
 from medledger.functions.money import cents, cents_sum, money
-from medledger.plans import codesets, gold, silver
+from medledger.plans import backfill, codesets, gold, silver
 from medledger.plans.quality import strip_ws
 from medledger.plans.settings import PROVIDER_DEFAULT_PREFIX, PROVIDER_PREFIXES
 from medledger.sources.tables import read_table
@@ -109,6 +109,32 @@ def claim_denials(claims: DataFrame) -> DataFrame:
     ).withColumn("denial_rate", F.col("denied_count") / F.col("claim_count"))
 
 
+def denial_trend(claim_history: DataFrame) -> DataFrame:
+    """Claim versions, denied versions and denial rate per payor and claim month.
+
+    Every stored version counts, expired ones included: the earlier status of a
+    resubmitted claim is a decision the payor really made.  Quarantined versions are
+    left out; an unreadable claim date forms the NULL month.  ``previous_denial_rate``
+    is the payor's rate in its preceding month with claims.  That window runs over
+    the aggregated rows (at most one per payor and month), never over the claims.
+    """
+    status = F.lower(strip_ws(F.col("ClaimStatus")))
+    per_month = (
+        claim_history.filter(~F.col("is_quarantined"))
+        .groupBy("PayorID", month_label("ClaimDate").alias("YYYYMM"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("claim_versions"),
+            F.count_if(status.isin(*DENIED_STATUSES)).cast("bigint").alias("denied_versions"),
+        )
+        .withColumn("denial_rate", F.col("denied_versions") / F.col("claim_versions"))
+    )
+    dated = F.col("YYYYMM").isNotNull()
+    w = Window.partitionBy("PayorID", dated).orderBy("YYYYMM")
+    return per_month.withColumn(
+        "previous_denial_rate", F.when(dated, F.lag("denial_rate").over(w))
+    )
+
+
 def submission_lag(claims: DataFrame) -> DataFrame:
     """Days from service to claim per hospital tag and service month."""
     rows = claims.filter(F.col("is_current") & ~F.col("is_quarantined") & F.col("ClaimDate").isNotNull())
@@ -217,6 +243,10 @@ def claim_denials_by_payor(spark: SparkSession, source_dir: str) -> DataFrame:
     return claim_denials(silver.load_claims(read_table(spark, source_dir, "claims_landing")))
 
 
+def denial_rate_trend_by_payor_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return denial_trend(backfill.claims_two_batch_history(spark, source_dir))
+
+
 def claim_submission_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     return submission_lag(silver.load_claims(read_table(spark, source_dir, "claims_landing")))
 

@@ -1,7 +1,7 @@
 """Shared fixtures: one local Spark session and the test-data folders.
 
 ``TEST_DATA_DIR`` names the folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1``
-table sets.
+table sets, and ``odd``, a small set dense with NULLs, repeats and repeated keys.
 """
 
 from __future__ import annotations
@@ -43,3 +43,9 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Small tables dense with NULLs, repeated rows and repeated keys."""
+    return data_dir("odd")

@@ -69,6 +69,8 @@ JOBS = {
     "transactions_as_of": backfill.transactions_as_of,
     "transaction_change_log": backfill.transaction_change_log,
     "encounter_version_counts": backfill.encounter_version_counts,
+    "encounter_history_as_of": backfill.encounter_history_as_of,
+    "denial_rate_trend_by_payor_month": revenue.denial_rate_trend_by_payor_month,
     "emr_metadata_load": ingest.emr_metadata_load,
     "load_restart_after_stop": ingest.load_restart_after_stop,
     "silver_provider_registry_history": codesets.silver_provider_registry_history,
@@ -93,6 +95,12 @@ def test_job_matches_reference_sql(spark, medium_dir, name):
     assert_same_rows(result, SQL[name], medium_dir)
 
 
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    result = JOBS[name](spark, odd_dir)
+    assert_same_rows(result, SQL[name], odd_dir)
+
+
 @pytest.mark.parametrize("name", sorted(ORDERED & set(SQL)))
 def test_job_order_matches_reference_sql(spark, medium_dir, name):
     result = JOBS[name](spark, medium_dir)
