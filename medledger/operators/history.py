@@ -4,7 +4,8 @@ A history table stores every version of every entity: its data columns, an inser
 stamp, a modified stamp and a current flag.  Applying a batch:
 
 * reduces the batch to one row per key (``latest_per_key``),
-* joins it **once** to the current rows on the key (a full outer join),
+* joins it **once** to the current rows on the key (a full outer join, or, for a
+  batch of checked small size, a broadcast that leaves the stored rows unshuffled),
 * emits, per key, the unchanged current row, or the expired old row plus the new
   current row, or just the new row, through one ``inline`` over a filtered array,
 * passes expired rows and NULL-key rows through untouched, and
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 
 from medledger.functions.dates import ts_literal
 from medledger.operators.reduce import latest_per_key
+from medledger.operators.sizing import fits_broadcast
 
 
 @dataclass(frozen=True)
@@ -97,6 +99,32 @@ def _recency(prefix: str, spec: HistorySpec) -> Column:
     return F.struct(at.isNotNull().alias("has"), at.alias("at"), filled.alias("filled"))
 
 
+# Keyed rows a batch may have to be broadcast (once reduced) against the stored
+# table: at a few hundred bytes a row, well under 100 MB.
+BATCH_BROADCAST_ROWS = 200_000
+
+
+def _pair_versions(old: DataFrame, new: DataFrame, small_batch: bool) -> DataFrame:
+    """Stored current versions ``(_k, _t)`` paired with batch rows ``(_k, _b)`` by key.
+
+    Every key of either side appears once, with NULL for the missing side: a full
+    outer join.  An incremental batch is usually tiny next to the stored table, and
+    a full outer join would shuffle the whole table on every load.  So a batch known
+    to be small is broadcast instead: the stored table is streamed once through a
+    left join, and the batch keys the table lacks are found from a semi join over
+    the key column alone.  A large batch, such as a full reload, takes the shuffled
+    full outer join.
+    """
+    if not small_batch:
+        return old.join(new, "_k", "full_outer")
+    stored = old.join(F.broadcast(new), "_k", "left")
+    hit = old.select("_k").join(F.broadcast(new), "_k", "left_semi")
+    fresh = new.join(hit, "_k", "left_anti").select(
+        "_k", F.lit(None).cast(old.schema["_t"].dataType).alias("_t"), "_b"
+    )
+    return stored.unionByName(fresh)
+
+
 def apply_batch(
     target: DataFrame,
     batch: DataFrame,
@@ -104,6 +132,7 @@ def apply_batch(
     run_ts,
     null_safe: bool = True,
     only_newer: bool = False,
+    batch_broadcast_rows: int = BATCH_BROADCAST_ROWS,
 ) -> DataFrame:
     """The history table after applying ``batch`` at ``run_ts``.
 
@@ -112,19 +141,26 @@ def apply_batch(
     incoming row replaces the current version only when it is more recent by the
     spec's ``order_by`` column (NULL oldest) or as recent and more complete; older
     arrivals are dropped.  That makes the result independent of arrival order.
+
+    A batch of at most ``batch_broadcast_rows`` keyed rows is broadcast once reduced,
+    so the stored table is streamed past it without a shuffle (see ``_pair_versions``).
     """
     key, cols, stamp = spec.key, list(spec.columns), spec.stamp(run_ts)
     is_open = F.coalesce(F.col(spec.current), F.lit(False)) & F.col(key).isNotNull()
     untouched = target.filter(~is_open).select(*spec.all_columns)
 
-    incoming = latest_per_key(batch.filter(F.col(key).isNotNull()), key, cols, spec.order_by)
+    keyed = batch.filter(F.col(key).isNotNull())
+    incoming = latest_per_key(keyed, key, cols, spec.order_by)
+    # The reduced batch has at most as many keys as the batch has keyed rows, and
+    # counting those rows stops early, so this bound is cheap even for a reload.
+    small_batch = fits_broadcast(keyed, batch_broadcast_rows)
     incoming_unkeyed = batch.filter(F.col(key).isNull()).select(*cols).dropDuplicates()
 
     old = target.filter(is_open).select(
         F.col(key).alias("_k"), F.struct(*spec.all_columns).alias("_t")
     )
     new = incoming.select(F.col(key).alias("_k"), F.struct(*cols).alias("_b"))
-    joined = old.join(new, "_k", "full_outer")
+    joined = _pair_versions(old, new, small_batch)
 
     differs = F.lit(False)
     for c in spec.tracked:

@@ -15,8 +15,17 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 500_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counting stops after ``max_rows + 1`` rows, so the check itself stays cheap on a
+    large input.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if fits_broadcast(df, max_rows):
         return F.broadcast(df)
     return df

@@ -123,6 +123,20 @@ def test_result_does_not_depend_on_partitioning(spark):
     assert stored(other) == base
 
 
+@pytest.mark.parametrize("null_safe", [True, False])
+def test_broadcast_and_shuffled_merges_agree(spark, null_safe):
+    # A bound of 0 rows forces the shuffled full outer join; the default bound lets
+    # these few rows take the broadcast path.
+    t = first_load(batch(spark, FIRST), SPEC, T1)
+    broadcast = apply_batch(t, batch(spark, SECOND), SPEC, T2, null_safe=null_safe)
+    shuffled = apply_batch(
+        t, batch(spark, SECOND), SPEC, T2, null_safe=null_safe, batch_broadcast_rows=0
+    )
+    assert stored(broadcast) == stored(shuffled)
+    plan = broadcast._jdf.queryExecution().executedPlan().toString()
+    assert "FullOuter" not in plan
+
+
 def test_as_of_returns_table_as_it_stood(spark):
     history = run_two(spark)
     before = as_of(history, SPEC, dt.datetime(2025, 1, 15, tzinfo=UTC))
