@@ -4,8 +4,8 @@ When a history table is (re)built from an extract that holds every version of ev
 record, the extract is replayed as incremental batches split on the records' own
 modification date: the first batch holds rows modified before a cutoff (and rows with
 no modification date, which an incremental load could never pick up), the second
-the rest.  Each batch is applied at its own run stamp and the table is written after
-each batch, exactly as scheduled incremental loads would have built it.
+the rest.  Each batch is applied at its own run stamp and stored after each batch
+(``sources.history_store``), exactly as scheduled incremental loads would build it.
 
 The replayed history supports point-in-time views (``as_of``) and per-column change
 logs, and its encounter versions feed ``encounter_version_counts``.
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from medledger.operators.history import HistorySpec, apply_batch, as_of, change_log, first_load
 from medledger.plans import silver
 from medledger.plans.settings import CLAIM_PATH_TAGS, UTC
+from medledger.sources.history_store import read_current, read_history, write_batch
 from medledger.sources.landing import tag_claims
-from medledger.sources.sinks import replace_table
 from medledger.sources.storage import new_work_dir
 from medledger.sources.tables import read_table
 
@@ -39,19 +39,26 @@ def replay(
     root: str,
     null_safe: bool = True,
 ) -> DataFrame:
-    """Apply ``(batch, run_ts)`` pairs in order, writing the table after each one.
+    """Apply ``(batch, run_ts)`` pairs in order, storing the table after each one.
 
-    Each version of the table goes to its own folder below ``root``; the next batch
-    reads the written version, so lineage never spans more than one batch.
+    Each batch is applied to the current rows stored by the one before and stored
+    with ``history_store``: its newly expired versions once, plus the new current
+    rows.  Lineage never spans more than one batch, and no batch rewrites the
+    versions earlier batches expired.  Returns the full history.
     """
-    stored = None
-    for i, (batch, run_ts) in enumerate(batches, start=1):
-        if stored is None:
+    spark = None
+    n = 0
+    for n, (batch, run_ts) in enumerate(batches, start=1):
+        spark = batch.sparkSession
+        if n == 1:
             rows = first_load(batch, spec, run_ts)
         else:
-            rows = apply_batch(stored, batch, spec, run_ts, null_safe=null_safe)
-        stored = replace_table(rows, f"{root}/batch={i}")
-    return stored
+            current = read_current(spark, root, n - 1, spec)
+            rows = apply_batch(current, batch, spec, run_ts, null_safe=null_safe)
+        write_batch(rows, root, n, spec)
+    if spark is None:
+        raise ValueError("replay needs at least one batch")
+    return read_history(spark, root, n, spec)
 
 
 def _ts(year: int, month: int, day: int) -> dt.datetime:

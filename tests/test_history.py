@@ -208,3 +208,23 @@ def test_first_load_keeps_identical_null_key_rows_once(spark, null_safe):
     assert t.count() == 2
     again = apply_batch(t, batch(spark, rows), SPEC, T2, null_safe=null_safe)
     assert again.count() == 2
+
+
+def test_stored_batches_write_expired_versions_once(spark, tmp_path):
+    from medledger.plans.backfill import replay
+    from medledger.sources.history_store import read_current
+
+    root = str(tmp_path / "codes")
+    third = batch(spark, [("200", "lab", "gram stain"), ("800", "lab", "stain")])
+    t3 = dt.datetime(2025, 3, 1, tzinfo=UTC)
+    history = replay(
+        [(batch(spark, FIRST), T1), (batch(spark, SECOND), T2), (third, t3)], SPEC, str(root)
+    )
+    # Same versions as applying each batch to the whole in-memory table.
+    whole = apply_batch(run_two(spark), third, SPEC, t3)
+    assert stored(history) == stored(whole)
+    # Batch 3 stored only the one version it expired; older expired versions stay put.
+    expired_3 = spark.read.parquet(f"{root}/batch=3/is_current=false")
+    assert [r["description"] for r in expired_3.collect()] == ["culture"]
+    current = read_current(spark, root, 3, SPEC)
+    assert stored(current) == [r for r in stored(whole) if r[5]]
