@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 
 from medledger.functions.dates import ts_literal
 from medledger.operators.reduce import latest_per_key
-from medledger.operators.sizing import fits_broadcast
 
 
 @dataclass(frozen=True)
@@ -104,6 +103,28 @@ def _recency(prefix: str, spec: HistorySpec) -> Column:
 BATCH_BROADCAST_ROWS = 200_000
 
 
+# Largest batch, as a share of the stored current rows, worth broadcasting: a batch
+# as large as the table saves no shuffle and costs a broadcast.
+BATCH_BROADCAST_SHARE = 0.1
+
+
+def _small_next_to(batch: DataFrame, stored: DataFrame, max_rows: int, share: float | None) -> bool:
+    """True when ``batch`` has at most ``max_rows`` rows and at most ``share`` times
+    as many rows as ``stored``.
+
+    The reduced batch has at most as many keys as the batch has rows.  Both counts
+    stop early (after ``max_rows + 1`` batch rows, then after enough stored rows to
+    show the table is large enough), so the check stays cheap on large inputs.
+    """
+    n = batch.limit(max_rows + 1).count()
+    if n > max_rows:
+        return False
+    if share is None:
+        return True
+    needed = int(n / share) if share > 0 else None
+    return needed is not None and stored.limit(needed + 1).count() > needed
+
+
 def _pair_versions(old: DataFrame, new: DataFrame, small_batch: bool) -> DataFrame:
     """Stored current versions ``(_k, _t)`` paired with batch rows ``(_k, _b)`` by key.
 
@@ -133,6 +154,7 @@ def apply_batch(
     null_safe: bool = True,
     only_newer: bool = False,
     batch_broadcast_rows: int = BATCH_BROADCAST_ROWS,
+    batch_broadcast_share: float | None = BATCH_BROADCAST_SHARE,
 ) -> DataFrame:
     """The history table after applying ``batch`` at ``run_ts``.
 
@@ -142,8 +164,10 @@ def apply_batch(
     spec's ``order_by`` column (NULL oldest) or as recent and more complete; older
     arrivals are dropped.  That makes the result independent of arrival order.
 
-    A batch of at most ``batch_broadcast_rows`` keyed rows is broadcast once reduced,
-    so the stored table is streamed past it without a shuffle (see ``_pair_versions``).
+    A batch of at most ``batch_broadcast_rows`` keyed rows, and at most
+    ``batch_broadcast_share`` of the stored current rows (``None``: any share), is
+    broadcast once reduced, so the stored table is streamed past it without a
+    shuffle (see ``_pair_versions``).
     """
     key, cols, stamp = spec.key, list(spec.columns), spec.stamp(run_ts)
     is_open = F.coalesce(F.col(spec.current), F.lit(False)) & F.col(key).isNotNull()
@@ -151,14 +175,11 @@ def apply_batch(
 
     keyed = batch.filter(F.col(key).isNotNull())
     incoming = latest_per_key(keyed, key, cols, spec.order_by)
-    # The reduced batch has at most as many keys as the batch has keyed rows, and
-    # counting those rows stops early, so this bound is cheap even for a reload.
-    small_batch = fits_broadcast(keyed, batch_broadcast_rows)
+    open_rows = target.filter(is_open)
+    small_batch = _small_next_to(keyed, open_rows, batch_broadcast_rows, batch_broadcast_share)
     incoming_unkeyed = batch.filter(F.col(key).isNull()).select(*cols).dropDuplicates()
 
-    old = target.filter(is_open).select(
-        F.col(key).alias("_k"), F.struct(*spec.all_columns).alias("_t")
-    )
+    old = open_rows.select(F.col(key).alias("_k"), F.struct(*spec.all_columns).alias("_t"))
     new = incoming.select(F.col(key).alias("_k"), F.struct(*cols).alias("_b"))
     joined = _pair_versions(old, new, small_batch)
 

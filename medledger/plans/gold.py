@@ -8,6 +8,7 @@ silver leaves the same tables and report totals cannot double.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -222,11 +223,24 @@ def gold_reload_twice(spark: SparkSession, source_dir: str, run_ts=RUN_TS) -> Da
     return spark.read.parquet(f"{root}/fact_transactions")
 
 
+# Table writes submitted at once; each is an independent Spark job, and the small
+# dimension jobs would otherwise leave most executors idle.
+PARALLEL_WRITES = 4
+
+
+def _write_all(plans: dict[str, tuple[DataFrame, str]]) -> dict[str, DataFrame]:
+    """Write each ``name: (rows, path)`` concurrently; returns the written tables."""
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        futures = {name: pool.submit(replace_table, rows, path) for name, (rows, path) in plans.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def build_star(spark: SparkSession, source_dir: str, root: str, run_ts=RUN_TS) -> Star:
     """Write every silver table under ``root/silver``, then every gold table.
 
     Silver is written first and gold reads the written silver, so a failure stops the
-    run before any gold table is replaced.
+    run before any gold table is replaced.  Tables within a layer do not depend on
+    each other and are written concurrently.
     """
     s = f"{root}/silver"
     g = f"{root}/gold"
@@ -234,33 +248,38 @@ def build_star(spark: SparkSession, source_dir: str, root: str, run_ts=RUN_TS) -
     def raw(name: str) -> DataFrame:
         return read_table(spark, source_dir, name)
 
-    tx = replace_table(silver.load_transactions(raw("emr_transactions"), run_ts), f"{s}/transactions")
-    replace_table(silver.load_encounters(raw("emr_encounters"), run_ts), f"{s}/encounters")
-    pat = replace_table(silver.load_patients(raw("emr_patients"), run_ts), f"{s}/patients")
-    prov = replace_table(silver.providers(raw("emr_providers")), f"{s}/providers")
-    dept = replace_table(silver.departments(raw("emr_departments")), f"{s}/departments")
-    cpt = replace_table(silver.load_procedure_codes(raw("cpt_landing"), run_ts), f"{s}/procedure_codes")
-    npi = replace_table(
-        codesets.registry_history(
-            raw("registry_responses"), codesets.REGISTRY_FIRST_RUN, codesets.REGISTRY_SECOND_RUN
+    sv = _write_all({
+        "transactions": (silver.load_transactions(raw("emr_transactions"), run_ts), f"{s}/transactions"),
+        "encounters": (silver.load_encounters(raw("emr_encounters"), run_ts), f"{s}/encounters"),
+        "patients": (silver.load_patients(raw("emr_patients"), run_ts), f"{s}/patients"),
+        "providers": (silver.providers(raw("emr_providers")), f"{s}/providers"),
+        "departments": (silver.departments(raw("emr_departments")), f"{s}/departments"),
+        "procedure_codes": (
+            silver.load_procedure_codes(raw("cpt_landing"), run_ts), f"{s}/procedure_codes"
         ),
-        f"{s}/npi_extract",
-    )
-    icd = replace_table(
-        codesets.diagnosis_codes(
-            raw("code_nodes"), codesets.DIAGNOSIS_FIRST_RUN, codesets.DIAGNOSIS_SECOND_RUN
+        "npi_extract": (
+            codesets.registry_history(
+                raw("registry_responses"), codesets.REGISTRY_FIRST_RUN, codesets.REGISTRY_SECOND_RUN
+            ),
+            f"{s}/npi_extract",
         ),
-        f"{s}/icd_codes",
-    )
-    return Star(
-        fact_transactions=replace_table(fact_transactions(tx, run_ts), f"{g}/fact_transactions"),
-        dim_patient=replace_table(dim_patient(pat), f"{g}/dim_patient"),
-        dim_provider=replace_table(dim_provider(prov), f"{g}/dim_provider"),
-        dim_department=replace_table(dim_department(dept), f"{g}/dim_department"),
-        dim_cpt_code=replace_table(dim_cpt_code(cpt, run_ts), f"{g}/dim_cpt_code"),
-        dim_npi=replace_table(dim_npi(npi, run_ts), f"{g}/dim_npi"),
-        dim_icd_code=replace_table(dim_icd_code(icd, run_ts), f"{g}/dim_icd_code"),
-    )
+        "icd_codes": (
+            codesets.diagnosis_codes(
+                raw("code_nodes"), codesets.DIAGNOSIS_FIRST_RUN, codesets.DIAGNOSIS_SECOND_RUN
+            ),
+            f"{s}/icd_codes",
+        ),
+    })
+    gd = _write_all({
+        "fact_transactions": (fact_transactions(sv["transactions"], run_ts), f"{g}/fact_transactions"),
+        "dim_patient": (dim_patient(sv["patients"]), f"{g}/dim_patient"),
+        "dim_provider": (dim_provider(sv["providers"]), f"{g}/dim_provider"),
+        "dim_department": (dim_department(sv["departments"]), f"{g}/dim_department"),
+        "dim_cpt_code": (dim_cpt_code(sv["procedure_codes"], run_ts), f"{g}/dim_cpt_code"),
+        "dim_npi": (dim_npi(sv["npi_extract"], run_ts), f"{g}/dim_npi"),
+        "dim_icd_code": (dim_icd_code(sv["icd_codes"], run_ts), f"{g}/dim_icd_code"),
+    })
+    return Star(**gd)
 
 
 def star_schema_build(spark: SparkSession, source_dir: str, run_ts=RUN_TS) -> DataFrame:

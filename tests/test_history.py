@@ -125,10 +125,12 @@ def test_result_does_not_depend_on_partitioning(spark):
 
 @pytest.mark.parametrize("null_safe", [True, False])
 def test_broadcast_and_shuffled_merges_agree(spark, null_safe):
-    # A bound of 0 rows forces the shuffled full outer join; the default bound lets
-    # these few rows take the broadcast path.
+    # A bound of 0 rows forces the shuffled full outer join; no bound on the batch's
+    # share of the table lets these few rows take the broadcast path.
     t = first_load(batch(spark, FIRST), SPEC, T1)
-    broadcast = apply_batch(t, batch(spark, SECOND), SPEC, T2, null_safe=null_safe)
+    broadcast = apply_batch(
+        t, batch(spark, SECOND), SPEC, T2, null_safe=null_safe, batch_broadcast_share=None
+    )
     shuffled = apply_batch(
         t, batch(spark, SECOND), SPEC, T2, null_safe=null_safe, batch_broadcast_rows=0
     )
@@ -137,6 +139,21 @@ def test_broadcast_and_shuffled_merges_agree(spark, null_safe):
     assert "FullOuter" not in plan
 
 
+def test_small_batch_next_to_large_table_is_broadcast(spark):
+    many = [(f"{i:04d}", "lab", f"item {i}") for i in range(200)]
+    t = first_load(batch(spark, many), SPEC, T1)
+    small = batch(spark, [("0001", "lab", "changed"), ("9999", "lab", "new")])
+    out = apply_batch(t, small, SPEC, T2)
+    assert "FullOuter" not in out._jdf.queryExecution().executedPlan().toString()
+    rows = stored(out)
+    assert len(rows) == 202
+    assert sorted((r[2], r[5]) for r in versions(rows, "0001")) == [("changed", True), ("item 1", False)]
+    assert versions(rows, "9999") == [("9999", "lab", "new", t2(), t2(), True)]
+    # A batch as large as the table is merged with the shuffled join instead.
+    same_size = apply_batch(t, batch(spark, many), SPEC, T2)
+    assert "FullOuter" in same_size._jdf.queryExecution().executedPlan().toString()
+
+
 def test_as_of_returns_table_as_it_stood(spark):
     history = run_two(spark)
     before = as_of(history, SPEC, dt.datetime(2025, 1, 15, tzinfo=UTC))
