@@ -135,6 +135,38 @@ def denial_trend(claim_history: DataFrame) -> DataFrame:
     )
 
 
+def first_pass_resolution(claim_history: DataFrame) -> DataFrame:
+    """Per payor, how many claims were paid on their first submission.
+
+    A claim's first submission is its earliest stored version (by insert stamp); the
+    claim counts under that version's payor and is left out when that version was
+    quarantined.  ``first_pass_paid_count`` counts first submissions paid or
+    partially paid, ``first_pass_denied_count`` those denied or rejected, and
+    ``resubmitted_count`` claims with more than one stored version.  The earliest
+    version per claim is a ``min`` over a struct led by the insert stamp, combined
+    map-side, so a claim resubmitted many times never gathers in one task.
+    """
+    status = F.lower(strip_ws(F.col("ClaimStatus")))
+    first = F.min(F.struct(F.col("audit_insertdate"), "is_quarantined", "PayorID", status.alias("status")))
+    per_claim = (
+        claim_history.filter(F.col("ClaimID").isNotNull())
+        .groupBy("ClaimID")
+        .agg(first.alias("_f"), F.count(F.lit(1)).alias("_versions"))
+        .filter(~F.col("_f.is_quarantined"))
+    )
+    first_status = F.col("_f.status")
+    return (
+        per_claim.groupBy(F.col("_f.PayorID").alias("PayorID"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("claim_count"),
+            F.count_if(first_status.isin(*PAID_STATUSES)).cast("bigint").alias("first_pass_paid_count"),
+            F.count_if(first_status.isin(*DENIED_STATUSES)).cast("bigint").alias("first_pass_denied_count"),
+            F.count_if(F.col("_versions") > 1).cast("bigint").alias("resubmitted_count"),
+        )
+        .withColumn("first_pass_rate", F.col("first_pass_paid_count") / F.col("claim_count"))
+    )
+
+
 def submission_lag(claims: DataFrame) -> DataFrame:
     """Days from service to claim per hospital tag and service month."""
     rows = claims.filter(F.col("is_current") & ~F.col("is_quarantined") & F.col("ClaimDate").isNotNull())
@@ -247,6 +279,10 @@ def denial_rate_trend_by_payor_month(spark: SparkSession, source_dir: str) -> Da
     return denial_trend(backfill.claims_two_batch_history(spark, source_dir))
 
 
+def first_pass_resolution_by_payor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return first_pass_resolution(backfill.claims_two_batch_history(spark, source_dir))
+
+
 def claim_submission_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     return submission_lag(silver.load_claims(read_table(spark, source_dir, "claims_landing")))
 

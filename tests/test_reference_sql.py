@@ -71,6 +71,7 @@ JOBS = {
     "encounter_version_counts": backfill.encounter_version_counts,
     "encounter_history_as_of": backfill.encounter_history_as_of,
     "denial_rate_trend_by_payor_month": revenue.denial_rate_trend_by_payor_month,
+    "first_pass_resolution_by_payor": revenue.first_pass_resolution_by_payor,
     "emr_metadata_load": ingest.emr_metadata_load,
     "load_restart_after_stop": ingest.load_restart_after_stop,
     "silver_provider_registry_history": codesets.silver_provider_registry_history,
