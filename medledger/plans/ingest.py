@@ -288,7 +288,9 @@ def incremental_patients_extract(spark: SparkSession, source_dir: str, run_ts=RU
 def never_loaded(spark: SparkSession, source_dir: str, config: DataFrame) -> DataFrame:
     """Per incremental entry, its rows and those with a NULL watermark column.
 
-    Those rows can never be picked up by an incremental load.
+    Those rows can never be picked up by an incremental load.  Each source table is
+    scanned once for all of its entries: one aggregation counts every entry's rows
+    side by side, then unpivots them into one row per entry.
     """
     entries = (
         config.filter(F.col("loadtype") == "Incremental")
@@ -296,23 +298,33 @@ def never_loaded(spark: SparkSession, source_dir: str, config: DataFrame) -> Dat
         .distinct()
         .collect()
     )
+    by_table: dict[str, list] = {}
+    for e in sorted(entries, key=lambda e: (e["tablename"], e["datasource"], e["watermark"] or "")):
+        by_table.setdefault(e["tablename"], []).append(e)
     parts = []
-    for e in entries:
-        table = source_table(e["tablename"])
+    for tablename, group in by_table.items():
+        table = source_table(tablename)
         if not table_exists(spark, source_dir, table):
             continue
-        rows = read_table(spark, source_dir, table).filter(F.col("datasource") == F.lit(e["datasource"]))
-        parts.append(
-            rows.agg(
-                F.count(F.lit(1)).alias("row_count"),
-                F.count_if(F.col(e["watermark"]).isNull()).alias("null_watermark_count"),
-            ).select(
-                F.lit(e["datasource"]).alias("datasource"),
-                F.lit(e["tablename"]).alias("tablename"),
-                F.col("row_count").cast("bigint"),
-                F.col("null_watermark_count").cast("bigint"),
-            )
+        rows = read_table(spark, source_dir, table).filter(
+            F.col("datasource").isin(*[e["datasource"] for e in group])
         )
+        counts, per_entry = [], []
+        for i, e in enumerate(group):
+            mine = F.col("datasource") == F.lit(e["datasource"])
+            counts += [
+                F.count_if(mine).alias(f"n_{i}"),
+                F.count_if(mine & F.col(e["watermark"]).isNull()).alias(f"z_{i}"),
+            ]
+            per_entry.append(
+                F.struct(
+                    F.lit(e["datasource"]).alias("datasource"),
+                    F.lit(tablename).alias("tablename"),
+                    F.col(f"n_{i}").cast("bigint").alias("row_count"),
+                    F.col(f"z_{i}").cast("bigint").alias("null_watermark_count"),
+                )
+            )
+        parts.append(rows.agg(*counts).select(F.inline(F.array(*per_entry))))
     if not parts:
         return spark.createDataFrame(
             [], "datasource string, tablename string, row_count bigint, null_watermark_count bigint"
