@@ -167,6 +167,31 @@ def first_pass_resolution(claim_history: DataFrame) -> DataFrame:
     )
 
 
+# A charge entered more than this many days after the service counts as late.
+LATE_CHARGE_DAYS = 3
+
+
+def charge_entry_lag(transactions: DataFrame, late_days: int = LATE_CHARGE_DAYS) -> DataFrame:
+    """Days from service to the charge's entry in the source system, per hospital and
+    service month, from current, clean transaction versions.
+
+    Slow charge entry delays every claim behind it.  Lines missing either date are
+    left out; ``late_count`` counts lines entered more than ``late_days`` days after
+    the service.
+    """
+    rows = transactions.filter(
+        F.col("is_current") & ~F.col("is_quarantined")
+        & F.col("ServiceDate").isNotNull() & F.col("SRC_InsertDate").isNotNull()
+    )
+    lag = F.datediff(F.col("SRC_InsertDate"), F.col("ServiceDate"))
+    return rows.groupBy("datasource", month_label("ServiceDate").alias("YYYYMM")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("line_count"),
+        F.avg(lag).cast("double").alias("avg_lag_days"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+        F.count_if(lag > late_days).cast("bigint").alias("late_count"),
+    )
+
+
 def submission_lag(claims: DataFrame) -> DataFrame:
     """Days from service to claim per hospital tag and service month."""
     rows = claims.filter(F.col("is_current") & ~F.col("is_quarantined") & F.col("ClaimDate").isNotNull())
@@ -283,6 +308,10 @@ def first_pass_resolution_by_payor(spark: SparkSession, source_dir: str) -> Data
     return first_pass_resolution(backfill.claims_two_batch_history(spark, source_dir))
 
 
+def charge_entry_lag_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return charge_entry_lag(silver.load_transactions(read_table(spark, source_dir, "emr_transactions")))
+
+
 def claim_submission_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     return submission_lag(silver.load_claims(read_table(spark, source_dir, "claims_landing")))
 

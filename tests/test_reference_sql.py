@@ -72,6 +72,7 @@ JOBS = {
     "encounter_history_as_of": backfill.encounter_history_as_of,
     "denial_rate_trend_by_payor_month": revenue.denial_rate_trend_by_payor_month,
     "first_pass_resolution_by_payor": revenue.first_pass_resolution_by_payor,
+    "charge_entry_lag_by_month": revenue.charge_entry_lag_by_month,
     "emr_metadata_load": ingest.emr_metadata_load,
     "load_restart_after_stop": ingest.load_restart_after_stop,
     "silver_provider_registry_history": codesets.silver_provider_registry_history,
