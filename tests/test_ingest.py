@@ -92,3 +92,22 @@ def test_previous_extract_is_archived(spark, tmp_path):
     ingest.run_metadata_load(spark, folder, config, audit, bronze, later)
     archived = spark.read.parquet(f"{bronze}/hosb/archive/2025/07/02/departments")
     assert archived.count() == 2
+
+
+def test_incremental_filters_reach_the_scan(spark, tmp_path):
+    folder = str(tmp_path)
+    setup_tables(spark, folder)
+    entry = ingest.LoadEntry(
+        "hos-b", "dbo.transactions", "Incremental", "ModifiedDate", "hosb", dt.date(2024, 3, 5)
+    )
+    rows = ingest.entry_rows(spark, folder, entry)
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+    assert "GreaterThanOrEqual(ModifiedDate,2024-03-05)" in plan
+    assert "EqualTo(datasource,hos-b)" in plan
+    # A NULL watermark never loads; the other hospital's row is not copied.
+    assert sorted(r["TransactionID"] for r in rows.collect()) == ["T2", "T3"]
