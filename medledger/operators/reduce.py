@@ -4,20 +4,21 @@ Source extracts repeat keys: a later version of a record, a late correction, an
 copy.  Before a batch is merged into history it is reduced to one row per non-NULL
 key, keeping the latest version by the source's modification column (NULL counts as
 oldest) and, among equally recent rows, the most complete one.  A remaining tie is
-broken on the row's own values, so the choice is deterministic and a rerun picks the
-same row.
-
-The reduction is a ``groupBy`` with a ``max`` over a struct of (ordering, row).  That
-aggregate is combined map-side before the shuffle, so a hot key (one id repeated a
-million times) is cut down to one row per map task and never lands whole on a single
-reducer.  Rows with a NULL key are not a group at all: they are only de-duplicated.
+broken on the row's own values (greatest first, NULL lowest), so the choice is
+deterministic and a rerun picks the same row.
+
+The reduction is ``row_number() = 1`` over the key.  Spark plans that filter with a
+partial per-key limit (``WindowGroupLimit``) before the shuffle, so every map task
+sends at most one row per key: a hot key (one id repeated a million times) is cut
+down before it moves and never lands whole on a single reducer.  Rows with a NULL key
+are not one group: they are grouped by their whole value, which only drops copies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from medledger.functions.quality import null_count
@@ -33,19 +34,17 @@ def latest_per_key(
 
     ``columns`` are the row's columns in output order.  ``order_by`` names the
     recency column; without it only completeness and the tie-break apply.
-
-    Both cases are one aggregation over one scan: the grouping is the key, plus the
-    whole row when the key is NULL, so NULL-key rows fall into one group per distinct
-    row (spread over the shuffle by their values) instead of one giant group.
     """
     cols = list(columns)
-    recency = []
+    order = []
     if order_by is not None:
-        recency = [F.col(order_by).isNotNull().alias("_has"), F.col(order_by).alias("_at")]
-    row = F.struct(*[F.col(c) for c in cols])
-    ranked = F.struct(*recency, (-null_count(cols)).alias("_filled"), row.alias("_row"))
+        order = [F.col(order_by).isNotNull().desc(), F.col(order_by).desc()]
+    order += [null_count(cols).asc(), *[F.col(c).desc_nulls_last() for c in cols]]
+    unkeyed = F.when(F.col(key).isNull(), F.struct(*[F.col(c) for c in cols]))
+    w = Window.partitionBy(F.col(key), unkeyed).orderBy(*order)
     return (
-        df.groupBy(F.col(key).alias("_key"), F.when(F.col(key).isNull(), row).alias("_unkeyed"))
-        .agg(F.max(ranked).alias("_best"))
-        .select(*[F.col("_best._row")[c].alias(c) for c in cols])
+        df.select(*cols)
+        .withColumn("_rank", F.row_number().over(w))
+        .filter(F.col("_rank") == 1)
+        .drop("_rank")
     )

@@ -245,3 +245,14 @@ def test_stored_batches_write_expired_versions_once(spark, tmp_path):
     assert [r["description"] for r in expired_3.collect()] == ["culture"]
     current = read_current(spark, root, 3, SPEC)
     assert stored(current) == [r for r in stored(whole) if r[5]]
+
+
+def test_reduction_limits_each_key_before_the_shuffle(spark):
+    df = batch(spark, FIRST + SECOND).repartition(3)
+    reduced = latest_per_key(df, "code", SPEC.columns)
+    plan = reduced._jdf.queryExecution().executedPlan().toString()
+    # A partial per-key limit sits below the exchange, so a hot key is cut down in
+    # every map task before it is shuffled.
+    below_exchange = plan[plan.index("Exchange hashpartitioning"):]
+    assert "WindowGroupLimit" in below_exchange
+    assert reduced.filter(F.col("code").isNotNull()).groupBy("code").count().filter("count > 1").count() == 0
