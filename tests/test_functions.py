@@ -95,3 +95,25 @@ def test_landing_csv_rejects_reordered_headers(spark, tmp_path):
         assert "CSV header does not conform to the schema" in str(err) or "header" in str(err).lower()
     else:
         raise AssertionError("reordered headers were accepted")
+
+
+def test_configure_applies_settings_and_overrides():
+    from pyspark.sql import SparkSession
+
+    from medledger.session import configure, recommended_settings
+
+    class Recorder:
+        def __init__(self):
+            self.settings = {}
+
+        def config(self, name, value):
+            self.settings[name] = value
+            return self
+
+    # ``configure`` only calls ``config`` on the builder; a recorder stands in for it.
+    got = configure(Recorder(), **{"spark.sql.shuffle.partitions": "16", "spark.sql.files.maxPartitionBytes": None})
+    assert got.settings["spark.sql.adaptive.enabled"] == "true"
+    assert got.settings["spark.sql.shuffle.partitions"] == "16"
+    assert "spark.sql.files.maxPartitionBytes" not in got.settings
+    assert set(got.settings) == set(recommended_settings()) - {"spark.sql.files.maxPartitionBytes"}
+    assert isinstance(SparkSession.builder, SparkSession.Builder)
