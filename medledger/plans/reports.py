@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from medledger.functions.dates import month_label, year_range
 from medledger.functions.money import cents, cents_sum, money
 from medledger.operators.sizing import broadcast_if_small
-from medledger.plans import gold
+from medledger.plans import gold, silver
+from medledger.sources.tables import read_table
 
 REPORT_YEAR = 2024
 
@@ -139,11 +140,12 @@ AGING_BUCKETS = ("0-30", "31-60", "61-90", "91+")
 COLLECTION_RATES = (0.93, 0.85, 0.73, None)
 
 
-def receivables(fact: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+def receivables(fact: DataFrame, as_of: dt.date = AS_OF, keep=()) -> DataFrame:
     """Per fact row serviced by ``as_of``: its open balance (cents) and age in days.
 
     Paid is ``PaidAmount`` when paid by ``as_of``, else 0 (NULL counts 0); balance is
-    ``max(Amount - paid, 0)`` with a NULL amount giving 0.
+    ``max(Amount - paid, 0)`` with a NULL amount giving 0.  ``keep`` names further
+    columns to carry along.
     """
     day = F.lit(as_of)
     paid = F.when(F.col("PaidDate") <= day, F.coalesce(cents("PaidAmount"), F.lit(0))).otherwise(F.lit(0))
@@ -151,7 +153,7 @@ def receivables(fact: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     return fact.filter(F.col("ServiceDate") <= day).select(
         balance.cast("decimal(18,2)").alias("balance"),
         F.datediff(day, F.col("ServiceDate")).alias("age"),
-        "ServiceDate", "PaidDate", "PaidAmount", "Amount",
+        "ServiceDate", "PaidDate", "PaidAmount", "Amount", *keep,
     )
 
 
@@ -204,6 +206,27 @@ def ar_aging_buckets(fact: DataFrame, as_of: dt.date = AS_OF, rates=COLLECTION_R
     )
 
 
+def ar_aging_by_payor(transactions: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Open balance and open lines per payor and age bucket, with each bucket's share
+    of the payor's open balance.
+
+    Reads current, clean transaction versions (the lines the fact publishes), which
+    still carry the payor; a NULL payor (self-pay) is a group of its own.  Only lines
+    with a balance count, and only payor and bucket pairs that hold one appear.  The
+    share is a window over the aggregated rows (at most four per payor).
+    """
+    rows = transactions.filter(F.col("is_current") & ~F.col("is_quarantined"))
+    open_lines = receivables(rows, as_of, keep=["PayorID"]).filter(F.col("balance") > 0)
+    per_bucket = open_lines.groupBy("PayorID", aging_bucket(F.col("age")).alias("bucket")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("open_line_count"), F.sum("balance").alias("_b")
+    )
+    payor_total = F.sum("_b").over(Window.partitionBy("PayorID"))
+    return per_bucket.select(
+        "PayorID", "bucket", "open_line_count", money("_b").alias("balance"),
+        (money("_b") / money(payor_total)).alias("payor_share"),
+    )
+
+
 def ar_over_90_share(fact: DataFrame, as_of: dt.date = AS_OF, limit: float = 0.10):
     """Share of the open balance older than 90 days, flagged above ``limit``."""
     ar = receivables(fact, as_of)
@@ -290,6 +313,10 @@ def ar_aging_buckets_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return ar_aging_buckets(gold.fact_from_raw(spark, source_dir))
 
 
+def ar_aging_by_payor_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar_aging_by_payor(silver.load_transactions(read_table(spark, source_dir, "emr_transactions")))
+
+
 def ar_over_90_share_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return ar_over_90_share(gold.fact_from_raw(spark, source_dir))
 

@@ -40,6 +40,7 @@ JOBS = {
     "claims_landing_to_bronze": ingest.claims_landing_to_bronze,
     "cpt_landing_to_bronze": ingest.cpt_landing_to_bronze,
     "ar_aging_buckets": reports.ar_aging_buckets_report,
+    "ar_aging_by_payor": reports.ar_aging_by_payor_report,
     "ar_over_90_share": reports.ar_over_90_share_report,
     "days_in_ar": reports.days_in_ar_report,
     "observed_collection_by_age": reports.observed_collection_by_age_report,
