@@ -42,17 +42,17 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+
 def secret_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credentials in every document: counts per pattern, and all spans as ``kind:start:end``."""
     found = secrets.scan(_table(spark, source_dir, "documents"))
-    patterns = F.filter("secrets", lambda s: s["kind"].isin(*secrets.PATTERN_KINDS))
     return found.select(
         "doc_id",
-        *(
-            F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
-            for k in secrets.PATTERN_KINDS
-        ),
-        F.sha2(_listed(patterns), 256).alias("base_sha256"),
+        *(F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.PATTERN_KINDS),
+        F.sha2(_listed(_of_kinds(*secrets.PATTERN_KINDS)), 256).alias("base_sha256"),
         _listed(F.col("secrets")).alias("spans"),
     )
 
