@@ -217,7 +217,10 @@ class WordBpe:
         return b" ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-_loaded = lru_cache(maxsize=2)(WordBpe)
+@lru_cache(maxsize=2)
+def _loaded(spec: str) -> WordBpe:
+    """One instance for all tasks of a Python worker."""
+    return WordBpe(spec)
 
 
 def encode(

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medledger.llm import bpe, secrets, token_counts, toxicity
+from medledger.llm import bpe, decontaminate, secrets, simhash, token_counts, toxicity
 
 #: Tokens that fit in one training sequence.
 CONTEXT_TOKENS = 4096
@@ -76,3 +76,23 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
         F.col("toxicity.passages").alias("passages"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark, and the items they are from."""
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text")
+    leaks = decontaminate.find_passages(documents, _table(spark, source_dir, "benchmark"))
+    return leaks.select(
+        "doc_id",
+        "leaks.n_words",
+        "leaks.n_hit",
+        F.size("leaks.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("leaks.items", ","), 256).alias("items_sha256"),
+        (F.col("leaks.n_hit") > 0).alias("contaminated"),
+    )
+
+
+def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document (4-word shingles, up to 4 bits apart)."""
+    found = simhash.near_duplicates(_table(spark, source_dir, "documents"), distance=4, shingle_words=4)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

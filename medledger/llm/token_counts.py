@@ -74,7 +74,10 @@ class PieceCounter:
         return [len(next(whole)) if len(t) <= self._chunk else self.count_long(t) for t in texts]
 
 
-_loaded = lru_cache(maxsize=2)(PieceCounter)
+@lru_cache(maxsize=2)
+def _loaded(model: bytes) -> PieceCounter:
+    """One instance for all tasks of a Python worker."""
+    return PieceCounter(model)
 
 
 def count_tokens(
