@@ -13,7 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medledger.llm import bpe, decontaminate, secrets, simhash, token_counts, toxicity
+from medledger.llm import bpe, decontaminate, quality, secrets, simhash, templates, token_counts, toxicity, warc
+from medledger.sources.storage import new_work_dir
 
 #: Tokens that fit in one training sequence.
 CONTEXT_TOKENS = 4096
@@ -96,3 +97,27 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document (4-word shingles, up to 4 bits apart)."""
     found = simhash.near_duplicates(_table(spark, source_dir, "documents"), distance=4, shingle_words=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality figures of every document and whether it is worth training on."""
+    return quality.judge(_table(spark, source_dir, "documents"))
+
+
+def line_deduplication(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and dropped lines of every document, and a digest of the text that is left."""
+    documents = _table(spark, source_dir, "documents").select(
+        "doc_id", "text", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines")
+    )
+    left = templates.drop_recurring_lines(documents, count="n_dropped")
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def web_archive_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages as web archives and read them back, repeated payloads stored once."""
+    pages = _table(spark, source_dir, "pages")
+    folder = new_work_dir(spark, "warc") + "/archives"
+    warc.write_archives(warc.records(pages), folder)
+    found = warc.payload_digests(warc.read_archives(spark, folder))
+    kind = pages.schema["page_id"].dataType
+    return found.withColumns({c: F.col(c).cast(kind) for c in ("page_id", "refers_to")})

@@ -34,7 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medledger.llm.batches import annotate
+from medledger.llm.batches import annotate, free_name
 from medledger.llm.components import connected_components
 
 #: Seed of the shingles' XXH64 hashes.
@@ -164,17 +164,40 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
     return pairs.select("a_prints", "prints").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _grouped(
+    documents: DataFrame, distance: int, shingle_words: int, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """Every document's ``id, version, fingerprint``, and the ``root`` of every fingerprint's group."""
+    ids = documents.select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version")
+    )
+    marked = fingerprint(ids, shingle_words).drop("text").checkpoint()
+    prints = marked.select("fingerprint").distinct().checkpoint()
+    roots = connected_components(near_links(prints, distance))
+    rooted = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return marked, rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(
     documents: DataFrame, distance: int = 4, shingle_words: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Per document: ``id_col, fingerprint, component_id``, the smallest id of its group."""
-    ids = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    marked = fingerprint(ids, shingle_words).drop("text").checkpoint()
-    firsts = marked.groupBy("fingerprint").agg(F.min("id").alias("first")).checkpoint()
-    roots = connected_components(near_links(firsts.select("fingerprint"), distance))
-    grouped = firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
-    groups = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    found = grouped.join(groups, "root").select("fingerprint", "component_id")
+    marked, rooted = _grouped(documents, distance, shingle_words, id_col, text_col)
+    firsts = marked.groupBy("fingerprint").agg(F.min("id").alias("first")).join(rooted, "fingerprint").checkpoint()
+    groups = firsts.groupBy("root").agg(F.min("first").alias("component_id"))
+    found = firsts.join(groups, "root").select("fingerprint", "component_id")
     return marked.join(found, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def keep_one_of_each(
+    documents: DataFrame, distance: int = 4, shingle_words: int = 4, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``documents`` with one row of each near-duplicate group, that with the smallest id."""
+    marked, rooted = _grouped(documents, distance, shingle_words, id_col, text_col)
+    row = F.struct(F.col("id").isNull().alias("nameless"), "id", "version")
+    firsts = marked.groupBy("fingerprint").agg(F.min(row).alias("row")).join(rooted, "fingerprint")
+    kept = firsts.groupBy("root").agg(F.min("row").alias("row"))
+    id_name, version = free_name(documents, "kept_id"), free_name(documents, "kept_version")
+    kept = kept.select(F.col("row.id").alias(id_name), F.col("row.version").alias(version))
+    same = F.col(id_col).eqNullSafe(F.col(id_name)) & (F.xxhash64(text_col) == F.col(version))
+    return documents.join(kept, same).dropDuplicates([id_name, version]).select(*documents.columns)
