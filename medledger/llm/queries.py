@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medledger.llm import bpe, decontaminate, quality, secrets, simhash, templates, token_counts, toxicity, warc
+from medledger.llm import bpe, decontaminate, quality, repeats, secrets, simhash, templates, token_counts, toxicity, warc
 from medledger.sources.storage import new_work_dir
 
 #: Tokens that fit in one training sequence.
@@ -121,3 +121,11 @@ def web_archive_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     found = warc.payload_digests(warc.read_archives(spark, folder))
     kind = pages.schema["page_id"].dataType
     return found.withColumns({c: F.col(c).cast(kind) for c in ("page_id", "refers_to")})
+
+
+def repeated_string_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every document loses when all 200-byte strings that occur elsewhere are removed."""
+    cut = repeats.remove_repeats(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256")
+    )
