@@ -99,11 +99,12 @@ def pieces(text: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 class Level:
-    """Pieces sorted by filing hash, with a mark for each string that occurs elsewhere."""
+    """Pieces, their order by filing hash, and a mark for each string that occurs elsewhere."""
 
     def __init__(self, keys, owners, starts, sizes, again, data, marks=None) -> None:
         self.keys, self.owners, self.starts, self.sizes, self.again, self.data = keys, owners, starts, sizes, again, data
         self.marks = np.zeros(int(sizes.sum()), bool) if marks is None else marks
+        self.order = np.argsort(keys, kind="stable")
         self.first_mark = np.cumsum(sizes) - sizes
         self.first_byte = self.first_mark + np.arange(len(sizes)) * (LENGTH - 1)
 
@@ -114,8 +115,7 @@ class Level:
 
     @staticmethod
     def merged(levels: list[Level]) -> Level:
-        columns = [np.concatenate([getattr(x, c) for x in levels]) for c in (*_COLUMNS, "marks")]
-        return Level(*columns).take(np.argsort(columns[0], kind="stable"))
+        return Level(*(np.concatenate([getattr(x, c) for x in levels]) for c in (*_COLUMNS, "marks")))
 
     def strings(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the strings of some pieces, and where their marks are."""
@@ -128,8 +128,9 @@ class Level:
         """Mark strings that repeat within the level; returns pieces of which an earlier one knows all strings."""
         if not len(self.keys):
             return np.zeros(0, np.int64)
-        same = self.keys[1:] == self.keys[:-1]
-        which = np.flatnonzero(self.again | np.concatenate([same, [False]]) | np.concatenate([[False], same]))
+        keys = self.keys[self.order]
+        same = keys[1:] == keys[:-1]
+        which = self.order[self.again[self.order] | np.concatenate([same, [False]]) | np.concatenate([[False], same])]
         if not len(which):
             return which
         hashes, marks = self.strings(which)
@@ -201,7 +202,7 @@ def _dealt(buckets: int):
             keys, owners, starts, sizes, again, texts = (np.concatenate(c) for c in zip(*found, strict=True))
             offsets = np.repeat(np.cumsum([len(f[5]) for f in found]) - [len(f[5]) for f in found], [len(f[0]) for f in found])
             bucket = (keys % np.uint64(buckets)).astype(np.int64)
-            order = np.lexsort((keys, bucket))
+            order = np.argsort(bucket, kind="stable")  # pieces stay in the order of the text, which compresses best
             edges = np.flatnonzero(np.diff(bucket[order])) + 1
             for which in np.split(order, edges):
                 data = texts[_places(offsets[which] + starts[which], sizes[which] + LENGTH - 1)]
