@@ -50,7 +50,3 @@ def ts_literal(value: dt.datetime) -> Column:
         value = value.replace(tzinfo=dt.timezone.utc)
     micros = int(value.timestamp()) * 1_000_000 + value.microsecond
     return F.timestamp_micros(F.lit(micros))
-
-
-def date_literal(value: dt.date) -> Column:
-    return F.lit(value)

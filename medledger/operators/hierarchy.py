@@ -12,17 +12,15 @@ recomputes one level.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medledger.sources.storage import work_root
 
-# Deeper than any real code hierarchy; reaching it means the links are corrupt.
-MAX_DEPTH = 64
 
-
-def descend(links: DataFrame, starts: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def descend(links: DataFrame, starts: DataFrame) -> DataFrame:
     """Every node reachable from each start, with its shortest depth.
 
     ``links`` has columns ``parent`` and ``child``; ``starts`` has ``start`` and
@@ -37,7 +35,7 @@ def descend(links: DataFrame, starts: DataFrame, max_depth: int = MAX_DEPTH) ->
     edges = links.select("parent", "child").dropDuplicates().checkpoint()
     level = starts.select("start", "node").dropDuplicates().withColumn("depth", F.lit(0)).checkpoint()
     levels = [level]
-    for depth in range(1, max_depth + 1):
+    for depth in count(1):
         reached = reduce(DataFrame.unionByName, levels).select("start", "node")
         step = (
             level.join(edges, level["node"] == edges["parent"])
@@ -51,4 +49,3 @@ def descend(links: DataFrame, starts: DataFrame, max_depth: int = MAX_DEPTH) ->
             return reduce(DataFrame.unionByName, levels)
         levels.append(step)
         level = step
-    raise RuntimeError(f"hierarchy deeper than {max_depth} levels")

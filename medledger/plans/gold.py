@@ -251,6 +251,7 @@ def build_star(spark: SparkSession, source_dir: str, root: str, run_ts=RUN_TS) -
     sv = _write_all({
         "transactions": (silver.load_transactions(raw("emr_transactions"), run_ts), f"{s}/transactions"),
         "encounters": (silver.load_encounters(raw("emr_encounters"), run_ts), f"{s}/encounters"),
+        "claims": (silver.load_claims(raw("claims_landing"), run_ts), f"{s}/claims"),
         "patients": (silver.load_patients(raw("emr_patients"), run_ts), f"{s}/patients"),
         "providers": (silver.providers(raw("emr_providers")), f"{s}/providers"),
         "departments": (silver.departments(raw("emr_departments")), f"{s}/departments"),

@@ -34,7 +34,8 @@ from medledger.sources.tables import read_table
 
 CUTOFF = dt.date(2024, 12, 31)
 WINDOW_DAYS = 90
-HASH_FEATURES = 1 << 14
+#: Buckets that feature values are hashed to; few values share one below a million values.
+HASH_FEATURES = 1 << 20
 HOLDOUT_SHARE = 0.2
 
 
@@ -70,8 +71,8 @@ def payment_features(fact: DataFrame) -> DataFrame:
         "TransactionID", "datasource", "ServiceDate", "PaidDate", "Amount", "PaidAmount",
         F.coalesce(F.col("datasource"), F.lit("?")).alias("f_source"),
         F.coalesce(F.col("AmountType"), F.lit("?")).alias("f_amount_type"),
-        F.coalesce(F.substring(visit, 1, 40), F.lit("?")).alias("f_visit"),
-        F.coalesce(F.substring("ICDCode", 1, 1), F.lit("?")).alias("f_chapter"),
+        F.coalesce(visit, F.lit("?")).alias("f_visit"),
+        F.coalesce(F.col("ICDCode"), F.lit("?")).alias("f_diagnosis"),
         F.coalesce(F.col("FK_ProviderID"), F.lit("?")).alias("f_provider"),
         F.coalesce(F.col("ProcedureCode"), F.lit("?")).alias("f_procedure"),
         F.log1p(F.greatest(F.coalesce(F.col("Amount"), F.lit(0.0)), F.lit(0.0))).alias("f_log_amount"),
@@ -88,17 +89,17 @@ def paid_in_full_within(window_days: int = WINDOW_DAYS) -> Column:
 
 
 def payment_outcome(fact: DataFrame, cutoff: dt.date = CUTOFF, window_days: int = WINDOW_DAYS) -> DataFrame:
-    """Per charge serviced by ``cutoff``: known outcome (if its window closed), the
-    predicted probability of full payment within the window, and whether the charge
-    was held out of training."""
-    rows = payment_features(fact.filter(F.col("ServiceDate") <= F.lit(cutoff)))
-    known = F.col("ServiceDate") <= F.date_sub(F.lit(cutoff), window_days)
+    """Per charge: known outcome (if its window closed by ``cutoff``), the predicted
+    probability of full payment within the window, and whether the charge was held out
+    of training.  Charges serviced later, or without a service date, are scored, too."""
+    rows = payment_features(fact)
+    known = F.coalesce(F.col("ServiceDate") <= F.date_sub(F.lit(cutoff), window_days), F.lit(False))
     # Payments after the cut-off were not yet visible when the model was trained.
     seen = paid_in_full_within(window_days) & (F.col("PaidDate") <= F.lit(cutoff))
     rows = rows.withColumn("outcome_known", known).withColumn(
         "label", F.when(known, seen.cast("double"))
     ).withColumn("held_out", holdout(F.col("TransactionID")))
-    categorical = ["f_source", "f_amount_type", "f_visit", "f_chapter", "f_provider", "f_procedure"]
+    categorical = ["f_source", "f_amount_type", "f_visit", "f_diagnosis", "f_provider", "f_procedure"]
     pipeline = _classifier(categorical, ["f_log_amount", "f_month"], "label")
     fitted = pipeline.fit(rows.filter(F.col("outcome_known") & ~F.col("held_out")))
     return _scored(fitted, rows, "paid_in_full").select(

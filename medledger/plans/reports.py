@@ -105,9 +105,8 @@ def monthly_charges_payments(fact, dim_provider, dim_department, year: int = REP
 def top_providers(fact: DataFrame, k: int = 20) -> DataFrame:
     """Providers whose total charges rank in the top ``k``, ties at the cut all kept.
 
-    The cut value is found with a distributed top-``k`` (``orderBy().limit()``), so no
-    single task ever sees every provider; ranks are then computed over the few rows at
-    or above the cut.
+    Every task passes on only its own top ``k`` (Spark limits the rank before the
+    exchange), so the one task that ranks sees few providers.
     """
     totals = (
         fact.filter(F.col("FK_ProviderID").isNotNull())
@@ -115,21 +114,13 @@ def top_providers(fact: DataFrame, k: int = 20) -> DataFrame:
         .agg(cents_sum("Amount").alias("total"), F.count(F.lit(1)).alias("line_count"))
         .filter(F.col("total").isNotNull())
     )
-    cut_rows = totals.orderBy(F.col("total").desc()).limit(k).agg(F.min("total").alias("cut")).collect()
-    cut = cut_rows[0]["cut"] if cut_rows else None
-    if cut is None:
-        return totals.limit(0).select(
-            "FK_ProviderID", money("total").alias("total_charges"), "line_count",
-            F.lit(0).alias("charge_rank"),
-        )
-    top = totals.filter(F.col("total") >= F.lit(cut))
     rank = F.rank().over(Window.orderBy(F.col("total").desc()))
-    return top.select(
+    return totals.withColumn("charge_rank", rank).filter(F.col("charge_rank") <= k).select(
         "FK_ProviderID",
         money("total").alias("total_charges"),
         F.col("line_count").cast("bigint").alias("line_count"),
-        rank.cast("int").alias("charge_rank"),
-    ).filter(F.col("charge_rank") <= k)
+        F.col("charge_rank").cast("int").alias("charge_rank"),
+    )
 
 
 # --- receivables ------------------------------------------------------------------

@@ -257,8 +257,7 @@ def sample_per_group(df: DataFrame, group: str, k: int, seed: int) -> DataFrame:
     draw = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
     w = Window.partitionBy(group).orderBy("_draw", *cols)
     return (
-        df.dropDuplicates()
-        .withColumn("_draw", draw)
+        df.withColumn("_draw", draw)
         .withColumn("_rank", F.row_number().over(w))
         .filter(F.col("_rank") <= k)
         .drop("_draw", "_rank")
@@ -270,10 +269,9 @@ SAMPLE_SEED = 20250701
 
 
 def sampled_claims(claims: DataFrame, k: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
-    rows = claims.filter(F.col("is_current") & ~F.col("is_quarantined")).select(
-        "PayorID", "ClaimID", "ClaimStatus", "ClaimAmount"
-    )
-    return sample_per_group(rows, "PayorID", k, seed)
+    # Whole silver rows are distinct; claims without an id may agree in the few columns returned.
+    rows = claims.filter(F.col("is_current") & ~F.col("is_quarantined"))
+    return sample_per_group(rows, "PayorID", k, seed).select("PayorID", "ClaimID", "ClaimStatus", "ClaimAmount")
 
 
 # --- jobs over a folder of raw tables --------------------------------------------

@@ -11,14 +11,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from medledger.sources.tables import read_table
 
 
-def _columns(schema: str) -> list[tuple[str, str]]:
-    return [tuple(part.strip().split(" ", 1)) for part in schema.split(",")]
-
-
 def save_table(df: DataFrame, name: str, path: str | None = None) -> None:
     """Replace the catalog table ``name`` with ``df`` (optionally stored at ``path``)."""
     writer = df.write.mode("overwrite").format("parquet")
@@ -37,7 +34,7 @@ def ensure_table(spark: SparkSession, name: str, schema: str, path: str | None =
 
 def _typed(df: DataFrame, schema: str) -> DataFrame:
     """``df``'s columns in the table's order, cast to the table's types (by name)."""
-    return df.select(*[F.col(n).cast(t).alias(n) for n, t in _columns(schema)])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)])
 
 
 def append_table(df: DataFrame, name: str, schema: str, path: str | None = None) -> None:

@@ -6,7 +6,7 @@ import uuid
 
 from medledger.sources.catalog import append_table, refresh_table, register_tables, save_table
 
-SCHEMA = "id string, amount double"
+SCHEMA = "id string, amount decimal(18,2)"
 
 
 def test_append_binds_by_name_and_refresh_replaces(spark, tmp_path):
@@ -24,8 +24,8 @@ def test_append_binds_by_name_and_refresh_replaces(spark, tmp_path):
 
 def test_save_table_replaces(spark, tmp_path):
     name = f"s_{uuid.uuid4().hex[:8]}"
-    save_table(spark.createDataFrame([("a", 1.0)], SCHEMA), name, str(tmp_path / name))
-    save_table(spark.createDataFrame([("b", 2.0)], SCHEMA), name, str(tmp_path / name))
+    save_table(spark.createDataFrame([("a", 1.0)], "id string, amount double"), name, str(tmp_path / name))
+    save_table(spark.createDataFrame([("b", 2.0)], "id string, amount double"), name, str(tmp_path / name))
     assert [tuple(r) for r in spark.table(name).collect()] == [("b", 2.0)]
     spark.sql(f"DROP TABLE {name}")
 

@@ -20,6 +20,8 @@ def test_payment_outcome_learns_a_planted_signal(spark):
         paid = service + dt.timedelta(days=10 if fast else 200)
         rows.append((f"T{i}", "hos-a", service, paid, 100.0, 100.0, "fast" if fast else "slow", "Inpatient",
                      "A01", "H1-P1", "1000", "hos-a"))
+    for i, service in enumerate((dt.date(2025, 3, 1), None)):  # scored, though no outcome is known
+        rows.append((f"L{i}", "hos-a", service, None, 100.0, 0.0, "slow", None, None, None, None, "hos-a"))
     fact = spark.createDataFrame(
         rows,
         "TransactionID string, datasource string, ServiceDate date, PaidDate date, Amount double, "
@@ -27,7 +29,8 @@ def test_payment_outcome_learns_a_planted_signal(spark):
         "ProcedureCode string, _unused string",
     )
     scored = models.payment_outcome(fact, cutoff=dt.date(2024, 12, 31))
-    assert scored.count() == 400
+    assert scored.count() == 402
+    assert scored.filter(~F.col("outcome_known") & F.col("TransactionID").startswith("L")).count() == 2
     test = scored.filter(F.col("held_out") & F.col("outcome_known"))
     acc = test.select(F.avg((F.col("predicted_paid_in_full") == F.col("paid_in_full")).cast("double"))).first()[0]
     assert test.count() > 0 and acc > 0.95
