@@ -10,14 +10,12 @@ from medledger.operators.history import (
     upsert,
 )
 from medledger.operators.reduce import latest_per_key
-from medledger.operators.sizing import broadcast_if_small
 from medledger.operators.union import union_sources
 
 __all__ = [
     "HistorySpec",
     "apply_batch",
     "as_of",
-    "broadcast_if_small",
     "change_log",
     "current_rows",
     "first_load",

@@ -4,8 +4,7 @@ A history table stores every version of every entity: its data columns, an inser
 stamp, a modified stamp and a current flag.  Applying a batch:
 
 * reduces the batch to one row per key (``latest_per_key``),
-* joins it **once** to the current rows on the key (a full outer join, or, for a
-  batch of checked small size, a broadcast that leaves the stored rows unshuffled),
+* pairs it with the current rows on the key,
 * emits, per key, the unchanged current row, or the expired old row plus the new
   current row, or just the new row, through one ``inline`` over a filtered array,
 * passes expired rows and NULL-key rows through untouched, and
@@ -98,48 +97,16 @@ def _recency(prefix: str, spec: HistorySpec) -> Column:
     return F.struct(at.isNotNull().alias("has"), at.alias("at"), filled.alias("filled"))
 
 
-# Keyed rows a batch may have to be broadcast (once reduced) against the stored
-# table: at a few hundred bytes a row, well under 100 MB.
-BATCH_BROADCAST_ROWS = 200_000
-
-
-# Largest batch, as a share of the stored current rows, worth broadcasting: a batch
-# as large as the table saves no shuffle and costs a broadcast.
-BATCH_BROADCAST_SHARE = 0.1
-
-
-def _small_next_to(batch: DataFrame, stored: DataFrame, max_rows: int, share: float | None) -> bool:
-    """True when ``batch`` has at most ``max_rows`` rows and at most ``share`` times
-    as many rows as ``stored``.
-
-    The reduced batch has at most as many keys as the batch has rows.  Both counts
-    stop early (after ``max_rows + 1`` batch rows, then after enough stored rows to
-    show the table is large enough), so the check stays cheap on large inputs.
-    """
-    n = batch.limit(max_rows + 1).count()
-    if n > max_rows:
-        return False
-    if share is None:
-        return True
-    needed = int(n / share) if share > 0 else None
-    return needed is not None and stored.limit(needed + 1).count() > needed
-
-
-def _pair_versions(old: DataFrame, new: DataFrame, small_batch: bool) -> DataFrame:
+def _pair_versions(old: DataFrame, new: DataFrame) -> DataFrame:
     """Stored current versions ``(_k, _t)`` paired with batch rows ``(_k, _b)`` by key.
 
-    Every key of either side appears once, with NULL for the missing side: a full
-    outer join.  An incremental batch is usually tiny next to the stored table, and
-    a full outer join would shuffle the whole table on every load.  So a batch known
-    to be small is broadcast instead: the stored table is streamed once through a
-    left join, and the batch keys the table lacks are found from a semi join over
-    the key column alone.  A large batch, such as a full reload, takes the shuffled
-    full outer join.
+    Every key of either side appears once, with NULL for the missing side.  A full outer
+    join would say the same but can never be broadcast.  Here the stored table is read
+    through a left join, and the batch keys it lacks are found from its key column alone,
+    so that Spark may broadcast a batch whose measured size is small.
     """
-    if not small_batch:
-        return old.join(new, "_k", "full_outer")
-    stored = old.join(F.broadcast(new), "_k", "left")
-    hit = old.select("_k").join(F.broadcast(new), "_k", "left_semi")
+    stored = old.join(new, "_k", "left")
+    hit = old.select("_k").join(new.select("_k"), "_k", "left_semi")
     fresh = new.join(hit, "_k", "left_anti").select(
         "_k", F.lit(None).cast(old.schema["_t"].dataType).alias("_t"), "_b"
     )
@@ -153,8 +120,6 @@ def apply_batch(
     run_ts,
     null_safe: bool = True,
     only_newer: bool = False,
-    batch_broadcast_rows: int = BATCH_BROADCAST_ROWS,
-    batch_broadcast_share: float | None = BATCH_BROADCAST_SHARE,
 ) -> DataFrame:
     """The history table after applying ``batch`` at ``run_ts``.
 
@@ -164,10 +129,7 @@ def apply_batch(
     spec's ``order_by`` column (NULL oldest) or as recent and more complete; older
     arrivals are dropped.  That makes the result independent of arrival order.
 
-    A batch of at most ``batch_broadcast_rows`` keyed rows, and at most
-    ``batch_broadcast_share`` of the stored current rows (``None``: any share), is
-    broadcast once reduced, so the stored table is streamed past it without a
-    shuffle (see ``_pair_versions``).
+    Both inputs are read more than once: pass written tables, not long plans.
     """
     key, cols, stamp = spec.key, list(spec.columns), spec.stamp(run_ts)
     is_open = F.coalesce(F.col(spec.current), F.lit(False)) & F.col(key).isNotNull()
@@ -176,12 +138,11 @@ def apply_batch(
     keyed = batch.filter(F.col(key).isNotNull())
     incoming = latest_per_key(keyed, key, cols, spec.order_by)
     open_rows = target.filter(is_open)
-    small_batch = _small_next_to(keyed, open_rows, batch_broadcast_rows, batch_broadcast_share)
     incoming_unkeyed = batch.filter(F.col(key).isNull()).select(*cols).dropDuplicates()
 
     old = open_rows.select(F.col(key).alias("_k"), F.struct(*spec.all_columns).alias("_t"))
     new = incoming.select(F.col(key).alias("_k"), F.struct(*cols).alias("_b"))
-    joined = _pair_versions(old, new, small_batch)
+    joined = _pair_versions(old, new)
 
     differs = F.lit(False)
     for c in spec.tracked:

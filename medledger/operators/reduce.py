@@ -4,14 +4,17 @@ Source extracts repeat keys: a later version of a record, a late correction, an
 copy.  Before a batch is merged into history it is reduced to one row per non-NULL
 key, keeping the latest version by the source's modification column (NULL counts as
 oldest) and, among equally recent rows, the most complete one.  A remaining tie is
-broken on the row's own values (greatest first, NULL lowest), so the choice is
-deterministic and a rerun picks the same row.
+broken on a hash of the row's values, so a rerun picks the same row.
 
 The reduction is ``row_number() = 1`` over the key.  Spark plans that filter with a
 partial per-key limit (``WindowGroupLimit``) before the shuffle, so every map task
 sends at most one row per key: a hot key (one id repeated a million times) is cut
 down before it moves and never lands whole on a single reducer.  Rows with a NULL key
-are not one group: they are grouped by their whole value, which only drops copies.
+are not one group: they are grouped by a digest of all their values, which only drops
+copies.
+
+Completeness, hash and digest are plain columns, computed where the row is read.  The
+shuffle then carries them and the columns that the caller goes on to use, not whole rows.
 """
 
 from __future__ import annotations
@@ -36,15 +39,15 @@ def latest_per_key(
     recency column; without it only completeness and the tie-break apply.
     """
     cols = list(columns)
-    order = []
-    if order_by is not None:
-        order = [F.col(order_by).isNotNull().desc(), F.col(order_by).desc()]
-    order += [null_count(cols).asc(), *[F.col(c).desc_nulls_last() for c in cols]]
-    unkeyed = F.when(F.col(key).isNull(), F.struct(*[F.col(c) for c in cols]))
-    w = Window.partitionBy(F.col(key), unkeyed).orderBy(*order)
-    return (
-        df.select(*cols)
-        .withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") == 1)
-        .drop("_rank")
+    texts = F.array(*[F.col(c).cast("string") for c in cols])
+    marked = df.select(
+        *cols,
+        null_count(cols).alias("_nulls"),
+        F.xxhash64(*cols).alias("_tie"),
+        F.when(F.col(key).isNull(), F.sha2(F.to_json(texts), 256)).alias("_unkeyed"),
     )
+    order = [F.col("_nulls"), F.col("_tie")]
+    if order_by is not None:
+        order.insert(0, F.col(order_by).desc_nulls_last())
+    w = Window.partitionBy(key, "_unkeyed").orderBy(*order)
+    return marked.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).select(*cols)

@@ -134,11 +134,16 @@ def registry_extract_rows(
 
 
 def registry_history(responses: DataFrame, first_run, second_run) -> DataFrame:
-    """Registry history over two extract runs: earliest details, then latest ones."""
-    first = registry_extract_rows(responses, first_run, latest=False)
-    second = registry_extract_rows(responses, second_run, latest=True)
-    stored = first_load(first.select(*REGISTRY_COLUMNS), REGISTRY, first_run)
-    return apply_batch(stored, second.select(*REGISTRY_COLUMNS), REGISTRY, second_run)
+    """Registry history over two extract runs: earliest details, then latest ones.
+
+    Each extract is written before it is merged, so the responses are parsed once a run.
+    """
+    root = new_work_dir(responses.sparkSession, "registry")
+    first, second = (
+        replace_table(registry_extract_rows(responses, run, latest).select(*REGISTRY_COLUMNS), f"{root}/{name}")
+        for name, run, latest in (("first", first_run, False), ("second", second_run, True))
+    )
+    return apply_batch(first_load(first, REGISTRY, first_run), second, REGISTRY, second_run)
 
 
 # --- diagnosis-code hierarchy -----------------------------------------------------

@@ -8,6 +8,7 @@ silver leaves the same tables and report totals cannot double.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -228,10 +229,16 @@ def gold_reload_twice(spark: SparkSession, source_dir: str, run_ts=RUN_TS) -> Da
 PARALLEL_WRITES = 4
 
 
-def _write_all(plans: dict[str, tuple[DataFrame, str]]) -> dict[str, DataFrame]:
-    """Write each ``name: (rows, path)`` concurrently; returns the written tables."""
+def _write_all(folder: str, tables: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Build and write each table below ``folder`` concurrently; returns the written tables.
+
+    Some tables take Spark jobs just to plan, so each is built in its own thread, too.
+    """
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
-        futures = {name: pool.submit(replace_table, rows, path) for name, (rows, path) in plans.items()}
+        futures = {
+            name: pool.submit(lambda rows, path: replace_table(rows(), path), rows, f"{folder}/{name}")
+            for name, rows in tables.items()
+        }
         return {name: f.result() for name, f in futures.items()}
 
 
@@ -242,45 +249,34 @@ def build_star(spark: SparkSession, source_dir: str, root: str, run_ts=RUN_TS) -
     run before any gold table is replaced.  Tables within a layer do not depend on
     each other and are written concurrently.
     """
-    s = f"{root}/silver"
-    g = f"{root}/gold"
 
     def raw(name: str) -> DataFrame:
         return read_table(spark, source_dir, name)
 
-    sv = _write_all({
-        "transactions": (silver.load_transactions(raw("emr_transactions"), run_ts), f"{s}/transactions"),
-        "encounters": (silver.load_encounters(raw("emr_encounters"), run_ts), f"{s}/encounters"),
-        "claims": (silver.load_claims(raw("claims_landing"), run_ts), f"{s}/claims"),
-        "patients": (silver.load_patients(raw("emr_patients"), run_ts), f"{s}/patients"),
-        "providers": (silver.providers(raw("emr_providers")), f"{s}/providers"),
-        "departments": (silver.departments(raw("emr_departments")), f"{s}/departments"),
-        "procedure_codes": (
-            silver.load_procedure_codes(raw("cpt_landing"), run_ts), f"{s}/procedure_codes"
+    sv = _write_all(f"{root}/silver", {
+        "npi_extract": lambda: codesets.registry_history(
+            raw("registry_responses"), codesets.REGISTRY_FIRST_RUN, codesets.REGISTRY_SECOND_RUN
         ),
-        "npi_extract": (
-            codesets.registry_history(
-                raw("registry_responses"), codesets.REGISTRY_FIRST_RUN, codesets.REGISTRY_SECOND_RUN
-            ),
-            f"{s}/npi_extract",
+        "icd_codes": lambda: codesets.diagnosis_codes(
+            raw("code_nodes"), codesets.DIAGNOSIS_FIRST_RUN, codesets.DIAGNOSIS_SECOND_RUN
         ),
-        "icd_codes": (
-            codesets.diagnosis_codes(
-                raw("code_nodes"), codesets.DIAGNOSIS_FIRST_RUN, codesets.DIAGNOSIS_SECOND_RUN
-            ),
-            f"{s}/icd_codes",
-        ),
-    })
-    gd = _write_all({
-        "fact_transactions": (fact_transactions(sv["transactions"], run_ts), f"{g}/fact_transactions"),
-        "dim_patient": (dim_patient(sv["patients"]), f"{g}/dim_patient"),
-        "dim_provider": (dim_provider(sv["providers"]), f"{g}/dim_provider"),
-        "dim_department": (dim_department(sv["departments"]), f"{g}/dim_department"),
-        "dim_cpt_code": (dim_cpt_code(sv["procedure_codes"], run_ts), f"{g}/dim_cpt_code"),
-        "dim_npi": (dim_npi(sv["npi_extract"], run_ts), f"{g}/dim_npi"),
-        "dim_icd_code": (dim_icd_code(sv["icd_codes"], run_ts), f"{g}/dim_icd_code"),
+        "transactions": lambda: silver.load_transactions(raw("emr_transactions"), run_ts),
+        "encounters": lambda: silver.load_encounters(raw("emr_encounters"), run_ts),
+        "claims": lambda: silver.load_claims(raw("claims_landing"), run_ts),
+        "patients": lambda: silver.load_patients(raw("emr_patients"), run_ts),
+        "providers": lambda: silver.providers(raw("emr_providers")),
+        "departments": lambda: silver.departments(raw("emr_departments")),
+        "procedure_codes": lambda: silver.load_procedure_codes(raw("cpt_landing"), run_ts),
     })
-    return Star(**gd)
+    return Star(**_write_all(f"{root}/gold", {
+        "fact_transactions": lambda: fact_transactions(sv["transactions"], run_ts),
+        "dim_patient": lambda: dim_patient(sv["patients"]),
+        "dim_provider": lambda: dim_provider(sv["providers"]),
+        "dim_department": lambda: dim_department(sv["departments"]),
+        "dim_cpt_code": lambda: dim_cpt_code(sv["procedure_codes"], run_ts),
+        "dim_npi": lambda: dim_npi(sv["npi_extract"], run_ts),
+        "dim_icd_code": lambda: dim_icd_code(sv["icd_codes"], run_ts),
+    }))
 
 
 def star_schema_build(spark: SparkSession, source_dir: str, run_ts=RUN_TS) -> DataFrame:

@@ -7,7 +7,7 @@ A load config lists one entry per source table: its hospital, table, load type
 2. finds, per entry, the date the last logged load ran (``1900-01-01`` if never),
 3. copies the entry's rows: every row for a full load, rows whose watermark column is
    on or after that date for an incremental one (a NULL watermark never loads),
-4. keeps the previous extract under ``archive/yyyy/MM/dd`` before replacing it, and
+4. keeps the previous run's extract under ``archive/yyyy/MM/dd`` before replacing it, and
 5. appends one audit row per completed entry.
 
 Only the config and its per-entry watermarks are collected to the driver (one row
@@ -133,24 +133,28 @@ def extract_path(bronze_root: str, entry: LoadEntry) -> str:
     return f"{bronze_root}/{entry.targetpath}/{entry.tablename.split('.', 1)[-1]}"
 
 
-def archive_path(bronze_root: str, entry: LoadEntry, run_date: dt.date) -> str:
+def archive_path(bronze_root: str, entry: LoadEntry, run_ts: dt.datetime) -> str:
+    """Where the run of ``run_ts`` keeps the extract that it replaces, apart from other runs' of that day."""
     table = entry.tablename.split(".", 1)[-1]
-    return f"{bronze_root}/{entry.targetpath}/archive/{run_date:%Y/%m/%d}/{table}"
+    return f"{bronze_root}/{entry.targetpath}/archive/{run_ts:%Y/%m/%d/%H%M%S%f}/{table}"
 
 
 def extract_entry(
-    spark: SparkSession, source_dir: str, bronze_root: str, entry: LoadEntry, run_date: dt.date
+    spark: SparkSession, source_dir: str, bronze_root: str, entry: LoadEntry, run_ts: dt.datetime
 ) -> int:
     """Copy one entry's rows to its bronze extract; returns the rows copied.
 
-    A previous extract is archived first, unless an archive for this run date already
-    exists (a restarted run must not archive its own first attempt over the real
-    previous extract).
+    An extract of another run is archived first.  Which run writes an extract is noted
+    before the extract is touched, so a restarted run knows its own first attempt and
+    never archives it.
     """
     target = extract_path(bronze_root, entry)
-    archive = archive_path(bronze_root, entry, run_date)
-    if path_exists(spark, target) and not path_exists(spark, archive):
-        write_parquet(spark.read.parquet(target), archive, "overwrite")
+    note = f"{bronze_root}/{entry.targetpath}/runs/{entry.tablename.split('.', 1)[-1]}"
+    run = run_ts.isoformat()
+    noted = spark.read.parquet(note).first() if path_exists(spark, note) else None
+    if path_exists(spark, target) and (noted is None or noted["run"] != run):
+        write_parquet(spark.read.parquet(target), archive_path(bronze_root, entry, run_ts), "overwrite")
+    write_parquet(spark.range(1).select(F.lit(run).alias("run")), note, "overwrite")
     written = replace_table(entry_rows(spark, source_dir, entry), target)
     return written.count()
 
@@ -207,7 +211,7 @@ def run_metadata_load(
     audit_lock = threading.Lock()
 
     def load(entry: LoadEntry) -> None:
-        copied = extract_entry(spark, source_dir, bronze_root, entry, run_ts.date())
+        copied = extract_entry(spark, source_dir, bronze_root, entry, run_ts)
         if log:
             with audit_lock:
                 log_load(spark, audit_path, entry, copied, run_ts)
@@ -270,7 +274,7 @@ def _single_incremental(spark, source_dir, datasource, tablename, run_ts) -> Dat
         if e.datasource == datasource and e.tablename == tablename
     )
     bronze = f"{root}/bronze"
-    copied = extract_entry(spark, source_dir, bronze, entry, run_ts.date())
+    copied = extract_entry(spark, source_dir, bronze, entry, run_ts)
     log_load(spark, audit, entry, copied, run_ts)
     return spark.read.parquet(extract_path(bronze, entry))
 

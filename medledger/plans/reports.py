@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from medledger.functions.dates import month_label, year_range
 from medledger.functions.money import cents, cents_sum, money
-from medledger.operators.sizing import broadcast_if_small
 from medledger.plans import gold, silver
 from medledger.sources.tables import read_table
 
@@ -50,10 +49,9 @@ def fact_with_provider_department(
     """Every fact row with its provider's name and department name (NULL if unknown).
 
     The department comes through the provider's own department, not the fact's.
-    The provider/department lookup is small and broadcast after a size check, so the
-    fact is streamed once without a shuffle.
+    The provider/department lookup is small, so adaptive execution can broadcast it.
     """
-    lookup = broadcast_if_small(provider_departments(dim_provider, dim_department))
+    lookup = provider_departments(dim_provider, dim_department)
     return fact.join(lookup, fact["FK_ProviderID"] == lookup["ProviderID"], "left").select(
         "TransactionID", "FK_ProviderID", "Provider_Name", "Dept_Name", "ServiceDate",
         "PaidDate", "Amount", "PaidAmount",

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from medledger.functions.dates import month_label
 from medledger.functions.keys import prefixed_key
 from medledger.functions.money import cents, cents_sum, money
-from medledger.plans import backfill, codesets, gold, silver
+from medledger.plans import codesets, gold, silver
 from medledger.plans.quality import strip_ws
-from medledger.plans.settings import PROVIDER_DEFAULT_PREFIX, PROVIDER_PREFIXES
+from medledger.plans.settings import CLAIM_PATH_TAGS, PROVIDER_DEFAULT_PREFIX, PROVIDER_PREFIXES
+from medledger.sources.landing import tag_claims
 from medledger.sources.tables import read_table
 
 # Claim outcomes, compared after trimming and lower-casing the status text.
@@ -109,49 +110,58 @@ def claim_denials(claims: DataFrame) -> DataFrame:
     ).withColumn("denial_rate", F.col("denied_count") / F.col("claim_count"))
 
 
-def denial_trend(claim_history: DataFrame) -> DataFrame:
-    """Claim versions, denied versions and denial rate per payor and claim month.
+def submissions(landed_claims: DataFrame, rules=CLAIM_PATH_TAGS) -> DataFrame:
+    """Every claim as it was ever sent, copies once.
 
-    Every stored version counts, expired ones included: the earlier status of a
-    resubmitted claim is a decision the payor really made.  Quarantined versions are
-    left out; an unreadable claim date forms the NULL month.  ``previous_denial_rate``
-    is the payor's rate in its preceding month with claims.  That window runs over
-    the aggregated rows (at most one per payor and month), never over the claims.
+    Claim history keeps one row per claim and batch.  How payors decide shows only in all
+    submissions, those from files that name no known hospital included.
+    """
+    return silver.shape_claims(tag_claims(landed_claims, rules)).distinct()
+
+
+def denial_trend(sent: DataFrame) -> DataFrame:
+    """Submissions, denied ones and denial rate per payor and claim month.
+
+    The earlier status of a resubmitted claim is a decision the payor really made, so it
+    counts.  Quarantined rows are left out; an unreadable claim date forms the NULL month.
+    ``previous_denial_rate`` is the payor's rate in the calendar month before, NULL when it
+    had no claims then.  That window runs over the aggregated rows (one per payor and
+    month), never over the claims.
     """
     status = F.lower(strip_ws(F.col("ClaimStatus")))
     per_month = (
-        claim_history.filter(~F.col("is_quarantined"))
-        .groupBy("PayorID", month_label("ClaimDate").alias("YYYYMM"))
+        sent.filter(~F.col("is_quarantined"))
+        .groupBy("PayorID", F.trunc("ClaimDate", "month").alias("month"))
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("claim_versions"),
             F.count_if(status.isin(*DENIED_STATUSES)).cast("bigint").alias("denied_versions"),
         )
         .withColumn("denial_rate", F.col("denied_versions") / F.col("claim_versions"))
     )
-    dated = F.col("YYYYMM").isNotNull()
-    w = Window.partitionBy("PayorID", dated).orderBy("YYYYMM")
-    return per_month.withColumn(
-        "previous_denial_rate", F.when(dated, F.lag("denial_rate").over(w))
+    w = Window.partitionBy("PayorID").orderBy("month")
+    follows = F.add_months(F.lag("month").over(w), 1) == F.col("month")
+    return per_month.select(
+        "PayorID", month_label("month").alias("YYYYMM"), "claim_versions", "denied_versions", "denial_rate",
+        F.when(follows, F.lag("denial_rate").over(w)).alias("previous_denial_rate"),
     )
 
 
-def first_pass_resolution(claim_history: DataFrame) -> DataFrame:
+def first_pass_resolution(sent: DataFrame) -> DataFrame:
     """Per payor, how many claims were paid on their first submission.
 
-    A claim's first submission is its earliest stored version (by insert stamp); the
-    claim counts under that version's payor and is left out when that version was
-    quarantined.  ``first_pass_paid_count`` counts first submissions paid or
-    partially paid, ``first_pass_denied_count`` those denied or rejected, and
-    ``resubmitted_count`` claims with more than one stored version.  The earliest
-    version per claim is a ``min`` over a struct led by the insert stamp, combined
-    map-side, so a claim resubmitted many times never gathers in one task.
+    A claim's first submission is the one modified earliest (no date: earlier still); the
+    claim counts under that submission's payor and is left out when it was quarantined.
+    ``first_pass_paid_count`` counts first submissions paid or partially paid,
+    ``first_pass_denied_count`` those denied or rejected, and ``resubmitted_count`` claims
+    sent more than once.  The first submission is a ``min`` over a struct led by the date,
+    combined map-side, so a claim resubmitted many times never gathers in one task.
     """
     status = F.lower(strip_ws(F.col("ClaimStatus")))
-    first = F.min(F.struct(F.col("audit_insertdate"), "is_quarantined", "PayorID", status.alias("status")))
+    first = F.min(F.struct("SRC_ModifiedDate", "is_quarantined", "PayorID", status.alias("status")))
     per_claim = (
-        claim_history.filter(F.col("ClaimID").isNotNull())
-        .groupBy("ClaimID")
-        .agg(first.alias("_f"), F.count(F.lit(1)).alias("_versions"))
+        sent.filter(F.col("SRC_ClaimID").isNotNull())
+        .groupBy("SRC_ClaimID", "datasource")
+        .agg(first.alias("_f"), F.count(F.lit(1)).alias("_times"))
         .filter(~F.col("_f.is_quarantined"))
     )
     first_status = F.col("_f.status")
@@ -161,7 +171,7 @@ def first_pass_resolution(claim_history: DataFrame) -> DataFrame:
             F.count(F.lit(1)).cast("bigint").alias("claim_count"),
             F.count_if(first_status.isin(*PAID_STATUSES)).cast("bigint").alias("first_pass_paid_count"),
             F.count_if(first_status.isin(*DENIED_STATUSES)).cast("bigint").alias("first_pass_denied_count"),
-            F.count_if(F.col("_versions") > 1).cast("bigint").alias("resubmitted_count"),
+            F.count_if(F.col("_times") > 1).cast("bigint").alias("resubmitted_count"),
         )
         .withColumn("first_pass_rate", F.col("first_pass_paid_count") / F.col("claim_count"))
     )
@@ -299,11 +309,11 @@ def claim_denials_by_payor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def denial_rate_trend_by_payor_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return denial_trend(backfill.claims_two_batch_history(spark, source_dir))
+    return denial_trend(submissions(read_table(spark, source_dir, "claims_landing")))
 
 
 def first_pass_resolution_by_payor(spark: SparkSession, source_dir: str) -> DataFrame:
-    return first_pass_resolution(backfill.claims_two_batch_history(spark, source_dir))
+    return first_pass_resolution(submissions(read_table(spark, source_dir, "claims_landing")))
 
 
 def charge_entry_lag_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -70,3 +70,32 @@ def assert_same_rows(spark_df, sql: str, folder: str, ordered: bool = False) ->
             f"{sum((e - a).values())} rows missing, {sum((a - e).values())} extra;\n"
             f"missing e.g. {missing}\nextra e.g. {extra}"
         )
+
+
+# Tables of which the latest row per key counts: the key, and what makes a row later.
+LATEST = {
+    "emr_transactions": ("TransactionID, datasource", "ModifiedDate"),
+    "emr_encounters": ("EncounterID, datasource", "ModifiedDate"),
+    "emr_patients": ("PatientID, datasource", "if(datasource = 'hos-a', ModifiedDate, Updated_Date)"),
+    "claims_landing": ("ClaimID, contains(source_file, 'hospital1')", "TRY_CAST(trim(ModifiedDate) AS DATE)"),
+    "cpt_landing": ("cpt_codes", "1"),
+}
+
+
+def write_without_ties(folder: str, target: str) -> None:
+    """Copy the tables, keeping one of different rows that tie as a key's latest.
+
+    A job may keep any one of them, so only without them is its result fixed.  Exact
+    copies, earlier versions and rows without a key stay.
+    """
+    con = duckdb.connect()
+    for t in TABLES:
+        rows = f"read_parquet('{Path(folder) / t}.parquet')"
+        pick = ""
+        if t in LATEST:
+            key, later = LATEST[t]
+            columns = [f'"{c[0]}"' for c in con.execute(f"DESCRIBE SELECT * FROM {rows}").fetchall()]
+            nulls = " + ".join(f"({c} IS NULL)::int" for c in columns)
+            pick = f"""QUALIFY {key.split(",")[0]} IS NULL
+                OR dense_rank() OVER (PARTITION BY {key}, {later}, {nulls} ORDER BY {", ".join(columns)}) = 1"""
+        con.execute(f"COPY (SELECT * FROM {rows} {pick}) TO '{Path(target) / t}.parquet' (FORMAT parquet)")

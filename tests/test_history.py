@@ -125,33 +125,31 @@ def test_result_does_not_depend_on_partitioning(spark):
 
 @pytest.mark.parametrize("null_safe", [True, False])
 def test_broadcast_and_shuffled_merges_agree(spark, null_safe):
-    # A bound of 0 rows forces the shuffled full outer join; no bound on the batch's
-    # share of the table lets these few rows take the broadcast path.
-    t = first_load(batch(spark, FIRST), SPEC, T1)
-    broadcast = apply_batch(
-        t, batch(spark, SECOND), SPEC, T2, null_safe=null_safe, batch_broadcast_share=None
-    )
-    shuffled = apply_batch(
-        t, batch(spark, SECOND), SPEC, T2, null_safe=null_safe, batch_broadcast_rows=0
-    )
-    assert stored(broadcast) == stored(shuffled)
-    plan = broadcast._jdf.queryExecution().executedPlan().toString()
-    assert "FullOuter" not in plan
-
-
-def test_small_batch_next_to_large_table_is_broadcast(spark):
+    def merged():
+        t = first_load(batch(spark, FIRST), SPEC, T1)
+        out = apply_batch(t, batch(spark, SECOND), SPEC, T2, null_safe=null_safe)
+        # Spark can never broadcast a full outer join.
+        assert "FullOuter" not in out._jdf.queryExecution().executedPlan().toString()
+        return stored(out)
+
+    broadcast = merged()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert merged() == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_small_batch_next_to_large_table(spark):
     many = [(f"{i:04d}", "lab", f"item {i}") for i in range(200)]
     t = first_load(batch(spark, many), SPEC, T1)
     small = batch(spark, [("0001", "lab", "changed"), ("9999", "lab", "new")])
     out = apply_batch(t, small, SPEC, T2)
-    assert "FullOuter" not in out._jdf.queryExecution().executedPlan().toString()
     rows = stored(out)
     assert len(rows) == 202
     assert sorted((r[2], r[5]) for r in versions(rows, "0001")) == [("changed", True), ("item 1", False)]
     assert versions(rows, "9999") == [("9999", "lab", "new", t2(), t2(), True)]
-    # A batch as large as the table is merged with the shuffled join instead.
-    same_size = apply_batch(t, batch(spark, many), SPEC, T2)
-    assert "FullOuter" in same_size._jdf.queryExecution().executedPlan().toString()
 
 
 def test_as_of_returns_table_as_it_stood(spark):
@@ -256,3 +254,25 @@ def test_reduction_limits_each_key_before_the_shuffle(spark):
     below_exchange = plan[plan.index("Exchange hashpartitioning"):]
     assert "WindowGroupLimit" in below_exchange
     assert reduced.filter(F.col("code").isNotNull()).groupBy("code").count().filter("count > 1").count() == 0
+
+
+def test_reduction_moves_only_the_columns_that_a_report_needs(spark, small_dir):
+    from medledger.plans import gold
+
+    totals = gold.fact_from_raw(spark, small_dir).groupBy("FK_ProviderID").agg(F.sum("Amount"))
+    node = totals._jdf.queryExecution().sparkPlan()
+    while node.nodeName() != "Window":
+        node = node.children().head()
+    moved = node.children().head().output().mkString(" ")
+    assert "Amount#" in moved and "ProviderID#" in moved
+    assert "VisitType" not in moved and "MedicaidID" not in moved
+
+
+def test_tied_rows_give_one_whole_row_whatever_the_partitioning(spark):
+    rows = [("a", "x", "1"), ("a", "y", "2"), ("a", "z", None), (None, "x", None), (None, "x", None), (None, None, "x")]
+    df = spark.createDataFrame(rows, "k string, v string, w string")
+    got = {n: sorted(map(tuple, latest_per_key(df.repartition(n), "k", df.columns).collect()), key=str) for n in (1, 5)}
+    assert got[1] == got[5]
+    assert [r for r in got[1] if r[0]] in ([("a", "x", "1")], [("a", "y", "2")])
+    # Rows without a key only lose copies.
+    assert sorted((r for r in got[1] if not r[0]), key=str) == sorted([(None, "x", None), (None, None, "x")], key=str)

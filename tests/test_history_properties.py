@@ -56,8 +56,3 @@ def test_history_invariants(spark, first, second, third):
 
     # Applying the same batch again changes nothing.
     assert _rows(apply_batch(after3, b3, SPEC, T3)) == _rows(after3)
-
-    # The broadcast and the shuffled merge give the same table.
-    shuffled = apply_batch(after2, b3, SPEC, T3, batch_broadcast_rows=0)
-    broadcast = apply_batch(after2, b3, SPEC, T3, batch_broadcast_share=None)
-    assert _rows(shuffled) == _rows(broadcast) == _rows(after3)

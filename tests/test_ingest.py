@@ -81,17 +81,30 @@ def test_restart_after_partial_extract(spark, tmp_path):
     assert spark.read.parquet(audit).filter(F.col("loaddate") == F.lit(RUN)).count() == 2
 
 
-def test_previous_extract_is_archived(spark, tmp_path):
+def test_every_earlier_extract_is_archived(spark, tmp_path):
     folder = str(tmp_path)
     config, logs = setup_tables(spark, folder)
-    audit = f"{folder}/audit"
+    audit, bronze = f"{folder}/audit", f"{folder}/bronze"
     ingest.seed_audit_log(logs, audit)
-    bronze = f"{folder}/bronze"
+    source = f"{folder}/emr_departments.parquet"
+    # Three runs on one day find one, two and three departments.
+    for n in (1, 2, 3):
+        rows = [(f"D{i}", "Ward", "hos-b") for i in range(n)]
+        spark.createDataFrame(rows, "DeptID string, Name string, datasource string").write.mode("overwrite").parquet(source)
+        ingest.run_metadata_load(spark, folder, config, audit, bronze, RUN + dt.timedelta(hours=n))
+    archived = sorted(p for p in (tmp_path / "bronze/hosb/archive/2025/07/01").glob("*/departments"))
+    assert [spark.read.parquet(str(p)).count() for p in archived] == [1, 2]
+    assert spark.read.parquet(f"{bronze}/hosb/departments").count() == 3
+
+
+def test_restart_never_archives_its_own_attempt(spark, tmp_path):
+    folder = str(tmp_path)
+    config, logs = setup_tables(spark, folder)
+    audit, bronze = f"{folder}/audit", f"{folder}/bronze"
+    ingest.seed_audit_log(logs, audit)
+    ingest.run_metadata_load(spark, folder, config, audit, bronze, RUN, only={("hos-b", "dbo.departments")}, log=False)
     ingest.run_metadata_load(spark, folder, config, audit, bronze, RUN)
-    later = dt.datetime(2025, 7, 2, tzinfo=UTC)
-    ingest.run_metadata_load(spark, folder, config, audit, bronze, later)
-    archived = spark.read.parquet(f"{bronze}/hosb/archive/2025/07/02/departments")
-    assert archived.count() == 2
+    assert not (tmp_path / "bronze/hosb/archive").exists()
 
 
 def test_incremental_filters_reach_the_scan(spark, tmp_path):

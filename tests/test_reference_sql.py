@@ -12,7 +12,8 @@ import pytest
 
 import medledger.plans as plans
 from medledger.plans import backfill, codesets, gold, ingest, quality, reports, revenue, silver
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, write_without_ties
+from tests.conftest import data_dir
 
 JOBS = {
     "silver_transactions": silver.silver_transactions,
@@ -88,6 +89,20 @@ SQL = {p.stem: p.read_text() for p in Path(plans.__file__).parent.glob("*.sql")}
 ORDERED = {"monthly_charges_payments"}
 
 
+@pytest.fixture(scope="module")
+def medium_dir(tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("medium"))
+    write_without_ties(data_dir("sf0.01"), folder)
+    return folder
+
+
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_without_ties(data_dir("odd"), folder)
+    return folder
+
+
 def test_every_sql_file_names_a_job():
     assert set(SQL) <= set(JOBS)
 

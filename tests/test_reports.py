@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from medledger.plans import reports, revenue
+from medledger.plans import gold, reports, revenue
+from medledger.sources.landing import CLAIM_COLUMNS
 
 FACT = (
     "TransactionID string, FK_ProviderID string, FK_PatientID string, FK_DeptID string, "
@@ -104,3 +105,48 @@ def test_sample_per_group_is_seeded_and_bounded(spark):
     assert counts == {"PAYOR-HOT": 3, "SMALL": 2, None: 1}
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, again), key=str)
     assert {r["ClaimID"] for r in first} <= {c for _, c in rows}
+
+
+def claims(spark, rows):
+    """Landed claims, made up for the test, from (id, payor, claim date, status, modified, file)."""
+    full = [
+        {"ClaimID": i, "TransactionID": "T", "PatientID": "P", "ServiceDate": "2024-01-01", "PayorID": payor,
+         "ClaimDate": day, "ClaimStatus": status, "ModifiedDate": modified, "source_file": file}
+        for i, payor, day, status, modified, file in rows
+    ]
+    return spark.createDataFrame(full, ", ".join(f"{c} string" for c in (*CLAIM_COLUMNS, "source_file")))
+
+
+def test_first_pass_counts_the_first_of_all_submissions(spark):
+    sent = revenue.submissions(claims(spark, [
+        ("C1", "A", "2024-01-02", "Denied", "2024-01-03", "hospital1/x.csv"),
+        ("C1", "A", "2024-01-02", "Pending", "2024-01-09", "hospital1/x.csv"),
+        ("C1", "A", "2024-01-02", "Paid", "2024-02-03", "hospital1/x.csv"),
+        ("C1", "A", "2024-01-02", "Paid", "2024-02-03", "hospital1/x.csv"),
+        ("C1", "A", "2024-01-02", " paid ", "2024-01-05", "elsewhere/x.csv"),
+        (None, "A", "2024-01-02", "Paid", "2024-01-05", "hospital2/x.csv"),
+    ]))
+    got = [tuple(r) for r in revenue.first_pass_resolution(sent).collect()]
+    assert got == [("A", 2, 1, 1, 1, 0.5)]
+
+
+def test_denial_trend_compares_with_the_calendar_month_before(spark):
+    sent = revenue.submissions(claims(spark, [
+        ("C1", "A", "2024-01-02", "Denied", "2024-01-03", "hospital1/x.csv"),
+        ("C1", "A", "2024-01-02", "Paid", "2024-02-03", "hospital1/x.csv"),
+        ("C2", "A", "2024-02-02", "Paid", "2024-02-03", "elsewhere/x.csv"),
+        ("C3", "A", "2024-04-02", "Rejected", "2024-04-03", "hospital2/x.csv"),
+        ("C4", "A", "unknown", "Paid", "2024-04-03", "hospital2/x.csv"),
+    ]))
+    got = {r["YYYYMM"]: tuple(r)[2:] for r in revenue.denial_trend(sent).collect()}
+    assert got == {
+        "202401": (2, 1, 0.5, None), "202402": (1, 0, 0.0, 0.5), "202404": (1, 1, 1.0, None), None: (1, 0, 0.0, None),
+    }
+
+
+def test_star_build_writes_all_silver_tables(spark, small_dir, tmp_path):
+    gold.build_star(spark, small_dir, str(tmp_path))
+    assert {p.name for p in (tmp_path / "silver").iterdir()} == {
+        "transactions", "encounters", "claims", "patients", "providers", "departments", "procedure_codes",
+        "npi_extract", "icd_codes",
+    }
