@@ -188,7 +188,7 @@ def _dealt(buckets: int):
     """Batches of texts to compressed batches of pieces, a row for each bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(1)
+        packer = zstandard.ZstdCompressor(3)
         for batch in batches:
             found: list[tuple] = []
             for part in text_slices(batch, "text"):
