@@ -13,6 +13,11 @@ whose strings are all known already isn't stored, so copies take no room.
 
 Strings are compared by 64-bit hashes of all their bytes, among those filed alike.
 
+A line that very many texts share sends a piece of each, in ever new surroundings, to one
+bucket.  Once a part has more than ``MOST_ALIKE`` pieces, the bucket lets go of them: their
+strings leave one by one, and Spark counts them by hash, with partial sums before the
+shuffle.  A bucket thus never holds more than a few times that many pieces of one part.
+
 Results for unusual rows: NULL and shorter texts lose nothing; matches never cross texts;
 repeated rows repeat each other and lose all that is long enough; an empty table gives an
 empty one; other columns are kept.
@@ -30,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from medledger.llm.batches import free_name, text_slices, utf8_of
+from medledger.sources.storage import new_work_dir
 
 #: Bytes of a string that counts as repeated.
 LENGTH = 200
@@ -37,6 +43,10 @@ LENGTH = 200
 PART = 50
 #: Bytes of text that a bucket is meant for.
 BUCKET_BYTES = 24 << 20
+#: Pieces filed under one part that a level of a bucket may hold.
+MOST_ALIKE = 50_000
+#: Pieces whose strings leave a bucket in one batch of rows.
+LEAVING = 2000
 
 _RANDOM = np.random.default_rng(20)
 _VALUES = _RANDOM.integers(1, 1 << 64, 256, np.uint64, endpoint=False)
@@ -113,6 +123,15 @@ class Level:
         data = self.data[_places(self.first_byte[which], self.sizes[which] + LENGTH - 1)]
         return Level(self.keys[which], self.owners[which], self.starts[which], self.sizes[which], self.again[which], data, marks)
 
+    def split(self, apart: np.ndarray) -> tuple[Level, Level]:
+        """The other pieces, and those that ``apart`` marks."""
+        return self.take(np.flatnonzero(~apart)), self.take(np.flatnonzero(apart))
+
+    def frequent(self, limit: int) -> np.ndarray:
+        """Parts that more than ``limit`` pieces are filed under."""
+        keys = self.keys[self.order]
+        return np.unique(keys[limit:][keys[limit:] == keys[:-limit]])
+
     @staticmethod
     def merged(levels: list[Level]) -> Level:
         return Level(*(np.concatenate([getattr(x, c) for x in levels]) for c in (*_COLUMNS, "marks")))
@@ -168,20 +187,29 @@ class Level:
 class Family:
     """Levels of one bucket, each at least twice as large as the next."""
 
-    def __init__(self) -> None:
+    def __init__(self, most_alike: int = MOST_ALIKE) -> None:
         self.levels: list[Level] = []
+        self.most_alike = most_alike
+        self.frequent = np.zeros(0, np.uint64)
 
-    def add(self, batch: Level) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """File a batch; returns the spans of pieces that are known and needn't be kept."""
+    def add(self, batch: Level) -> tuple[Level, list[Level]]:
+        """File a batch; returns pieces that are known and needn't be kept, and those of too frequent parts."""
+        batch, apart = batch.split(np.isin(batch.keys, self.frequent))
+        leaving = [apart]
         known = [batch.mark_own(), *(batch.mark_shared(level) for level in self.levels)]
         gone = np.zeros(len(batch.keys), bool)
         gone[np.concatenate(known)] = True
-        done = batch.take(np.flatnonzero(gone)).spans()
-        self.levels.append(batch.take(np.flatnonzero(~gone)))
+        kept, done = batch.split(gone)
+        self.levels.append(kept)
         while len(self.levels) > 1 and 2 * len(self.levels[-1].data) >= len(self.levels[-2].data):
             self.levels[-2:] = [Level.merged(self.levels[-2:])]
-        return done
-
+        frequent = self.levels[-1].frequent(self.most_alike)
+        if len(frequent):
+            self.frequent = np.concatenate([self.frequent, frequent])
+            parted = [level.split(np.isin(level.keys, frequent)) for level in self.levels]
+            self.levels = [kept for kept, _ in parted]
+            leaving += [apart for _, apart in parted]
+        return done, leaving
 
 
 def _dealt(buckets: int):
@@ -213,40 +241,70 @@ def _dealt(buckets: int):
     return run
 
 
-def _filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans to remove, from batches of pieces sorted by bucket."""
-    unpacker, bucket, family = zstandard.ZstdDecompressor(), None, Family()
+def _filed(most_alike: int):
+    """Batches of pieces sorted by bucket to spans.
 
-    def rows(spans: tuple) -> pa.RecordBatch:
-        owners, starts, ends = spans
-        return pa.RecordBatch.from_pydict(
-            {"version": pa.array(owners, pa.int64()), "start": pa.array(starts, pa.int32()), "end": pa.array(ends, pa.int32())}
-        )
+    A span is to be removed if ``string`` is NULL, else if another one has the same ``string``.
+    """
+
+    def rows(owners, starts, ends, strings=None) -> pa.RecordBatch:
+        strings = pa.nulls(len(owners), pa.int64()) if strings is None else pa.array(strings.view(np.int64))
+        columns = {"version": pa.array(owners, pa.int64()), "start": pa.array(starts, pa.int32()), "end": pa.array(ends, pa.int32())}
+        return pa.RecordBatch.from_pydict({**columns, "string": strings})
 
-    for batch in batches:
-        for row in range(batch.num_rows):
-            number = batch.column("bucket")[row].as_py()
-            if number != bucket:
-                yield from (rows(level.spans()) for level in family.levels)
-                bucket, family = number, Family()
-            columns = [
-                np.frombuffer(unpacker.decompress(batch.column(name)[row].as_py()), kind) for name, kind in _COLUMNS.items()
-            ]
-            yield rows(family.add(Level(*columns[:3], columns[3].astype(np.int64), *columns[4:])))
-    yield from (rows(level.spans()) for level in family.levels)
+    def one_by_one(level: Level) -> Iterator[pa.RecordBatch]:
+        yield rows(*level.spans())
+        for first in range(0, len(level.keys), LEAVING):
+            which = np.arange(first, min(first + LEAVING, len(level.keys)))
+            sizes = level.sizes[which]
+            starts = _places(level.starts[which], sizes)
+            yield rows(np.repeat(level.owners[which], sizes), starts, starts + LENGTH, level.strings(which)[0])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpacker, bucket, family = zstandard.ZstdDecompressor(), None, Family(most_alike)
+        for batch in batches:
+            for row in range(batch.num_rows):
+                number = batch.column("bucket")[row].as_py()
+                if number != bucket:
+                    yield from (rows(*level.spans()) for level in family.levels)
+                    bucket, family = number, Family(most_alike)
+                columns = [
+                    np.frombuffer(unpacker.decompress(batch.column(name)[row].as_py()), kind) for name, kind in _COLUMNS.items()
+                ]
+                done, leaving = family.add(Level(*columns[:3], columns[3].astype(np.int64), *columns[4:]))
+                yield rows(*done.spans())
+                for level in leaving:
+                    yield from one_by_one(level)
+        yield from (rows(*level.spans()) for level in family.levels)
+
+    return run
 
 
 def repeated_spans(documents: DataFrame, text_col: str = "text") -> DataFrame:
-    """Per distinct text with repeats: ``version`` (a hash of the text) and ``spans`` of bytes, unmerged."""
+    """Per distinct text with repeats: ``version`` (a hash of the text) and ``spans`` of bytes, unmerged.
+
+    The search runs at once and writes what it finds to a new folder below the session's shared one.
+    """
+    spark = documents.sparkSession
     size = documents.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     buckets = int(size // BUCKET_BYTES) + 1
     texts = documents.select(F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
     columns = ", ".join(f"{name} binary" for name in _COLUMNS)
-    return (
+    folder = new_work_dir(spark, "repeats")
+    (
         texts.mapInArrow(_dealt(buckets), f"bucket bigint, {columns}")
         .repartition(buckets, "bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(_filed, "version bigint, start int, end int")
+        .mapInArrow(_filed(MOST_ALIKE), "version bigint, start int, end int, string bigint")
+        .write.parquet(folder)
+    )
+    found, span = spark.read.parquet(folder), ["version", "start", "end"]
+    single = found.where(F.col("string").isNotNull())
+    twice = single.groupBy("string").count().where("count > 1").select("string")
+    return (
+        found.where(F.col("string").isNull())
+        .select(span)
+        .union(single.join(twice, "string", "left_semi").select(span))
         .distinct()
         .groupBy("version")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))

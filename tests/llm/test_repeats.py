@@ -37,3 +37,16 @@ def test_odd_rows_and_small_buckets(spark, monkeypatch):
     documents = spark.createDataFrame([(i, t, "k") for i, t in enumerate(texts)], "doc_id int, text string, text_spans string")
     check(documents.repartition(5))
     assert repeats.remove_repeats(documents.limit(0)).count() == 0
+
+
+def test_line_shared_by_most_texts(spark, monkeypatch):
+    """More pieces under one part than a bucket may hold: its strings are compared one by one."""
+    monkeypatch.setattr(repeats, "MOST_ALIKE", 3)
+    monkeypatch.setattr(repeats, "LEAVING", 2)
+    line = "".join(chr(97 + i * i * 11 % 26) for i in range(70))
+    around = ["".join(chr(97 + (i * i * k + i) % 26) for i in range(180)) for k in range(1, 41)]
+    texts = [f"{a}{line}{b}" for a, b in zip(around, around[1:] + around[:1], strict=True)]
+    texts += [texts[5], texts[6][40:300], f"{texts[7][:290]}!", line * 5]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = check(documents.repartition(12))
+    assert sum(m > 0 for _, m, _, _ in found) >= 7
