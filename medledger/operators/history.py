@@ -25,7 +25,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medledger.functions.dates import ts_literal
@@ -185,6 +185,33 @@ def apply_batch(
     return untouched.unionByName(merged).unionByName(new_unkeyed)
 
 
+def history_of_batches(rows: DataFrame, loaded: str, spec: HistorySpec) -> DataFrame:
+    """The history that loading many batches one by one leaves, found in one pass.
+
+    ``loaded`` is the column with the time of the row's batch.  Each batch gives a key at
+    most one version, so even a key with very many rows is a short list when its versions
+    are compared; the rest is cut where it is read.
+    """
+    key, cols = spec.key, list(spec.columns)
+    slot = F.when(F.col(key).isNotNull(), F.struct(loaded, key))
+    latest = latest_per_key(rows.withColumn("_slot", slot), "_slot", [*cols, loaded, "_slot"], spec.order_by)
+    by_time = Window.partitionBy(key).orderBy(loaded)
+    values = F.struct(*spec.tracked)
+    versions = (
+        latest.filter(F.col(key).isNotNull())
+        .withColumn("_same", F.lag(values).over(by_time).eqNullSafe(values))
+        .filter(~F.col("_same"))
+        .withColumn("_next", F.lead(loaded).over(by_time))
+    )
+    unkeyed = latest.filter(F.col(key).isNull()).groupBy(*cols).agg(F.min(loaded).alias(loaded))
+    return versions.unionByName(unkeyed, allowMissingColumns=True).select(
+        *cols,
+        F.col(loaded).alias(spec.inserted),
+        F.coalesce("_next", loaded).alias(spec.modified),
+        F.col("_next").isNull().alias(spec.current),
+    )
+
+
 def as_of(history: DataFrame, spec: HistorySpec, instant) -> DataFrame:
     """The versions that were current at ``instant`` (a point-in-time view)."""
     at = spec.stamp(instant)

@@ -229,7 +229,7 @@ def gold_reload_twice(spark: SparkSession, source_dir: str, run_ts=RUN_TS) -> Da
 PARALLEL_WRITES = 4
 
 
-def _write_all(folder: str, tables: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+def write_all(folder: str, tables: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
     """Build and write each table below ``folder`` concurrently; returns the written tables.
 
     Some tables take Spark jobs just to plan, so each is built in its own thread, too.
@@ -253,7 +253,7 @@ def build_star(spark: SparkSession, source_dir: str, root: str, run_ts=RUN_TS) -
     def raw(name: str) -> DataFrame:
         return read_table(spark, source_dir, name)
 
-    sv = _write_all(f"{root}/silver", {
+    sv = write_all(f"{root}/silver", {
         "npi_extract": lambda: codesets.registry_history(
             raw("registry_responses"), codesets.REGISTRY_FIRST_RUN, codesets.REGISTRY_SECOND_RUN
         ),
@@ -268,7 +268,7 @@ def build_star(spark: SparkSession, source_dir: str, root: str, run_ts=RUN_TS) -
         "departments": lambda: silver.departments(raw("emr_departments")),
         "procedure_codes": lambda: silver.load_procedure_codes(raw("cpt_landing"), run_ts),
     })
-    return Star(**_write_all(f"{root}/gold", {
+    return Star(**write_all(f"{root}/gold", {
         "fact_transactions": lambda: fact_transactions(sv["transactions"], run_ts),
         "dim_patient": lambda: dim_patient(sv["patients"]),
         "dim_provider": lambda: dim_provider(sv["providers"]),

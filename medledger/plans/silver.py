@@ -41,8 +41,8 @@ TRANSACTIONS = HistorySpec(
 )
 
 
-def shape_transactions(bronze) -> DataFrame:
-    """Silver transaction columns from the hospitals' bronze transaction rows."""
+def shape_transactions(bronze, also: tuple[str, ...] = ()) -> DataFrame:
+    """Silver transaction columns from the hospitals' bronze transaction rows, and columns in ``also``."""
     df = union_sources(bronze)
     return df.select(
         qualified_key("TransactionID", "datasource").alias("TransactionID"),
@@ -55,6 +55,7 @@ def shape_transactions(bronze) -> DataFrame:
         F.col("ModifiedDate").alias("SRC_ModifiedDate"),
         "datasource",
         any_null(["EncounterID", "PatientID", "TransactionID", "VisitDate"]).alias("is_quarantined"),
+        *also,
     )
 
 
@@ -71,7 +72,7 @@ ENCOUNTERS = HistorySpec(
 )
 
 
-def shape_encounters(bronze) -> DataFrame:
+def shape_encounters(bronze, also: tuple[str, ...] = ()) -> DataFrame:
     df = union_sources(bronze)
     return df.select(
         qualified_key("EncounterID", "datasource").alias("EncounterID"),
@@ -82,6 +83,7 @@ def shape_encounters(bronze) -> DataFrame:
         F.col("ModifiedDate").alias("SRC_ModifiedDate"),
         "datasource",
         any_null(["EncounterID", "PatientID"]).alias("is_quarantined"),
+        *also,
     )
 
 
@@ -146,7 +148,7 @@ def patient_modified(modified_columns=PATIENT_MODIFIED_COLUMN):
     return out
 
 
-def shape_patients(bronze, modified_columns=PATIENT_MODIFIED_COLUMN) -> DataFrame:
+def shape_patients(bronze, modified_columns=PATIENT_MODIFIED_COLUMN, also: tuple[str, ...] = ()) -> DataFrame:
     """One patient model over the hospitals' differing layouts."""
     df = union_sources(bronze)
     return df.select(
@@ -163,6 +165,7 @@ def shape_patients(bronze, modified_columns=PATIENT_MODIFIED_COLUMN) -> DataFram
         "datasource",
         patient_modified(modified_columns).alias("src_modifieddate"),
         F.col("PatientID").isNull().alias("is_quarantined"),
+        *also,
     )
 
 
