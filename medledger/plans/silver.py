@@ -101,7 +101,7 @@ CLAIMS = HistorySpec(
 )
 
 
-def shape_claims(bronze_claims: DataFrame) -> DataFrame:
+def shape_claims(bronze_claims: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Silver claim columns from bronze claims (all text, tagged with ``datasource``).
 
     Dates are parsed before the completeness test, so an unreadable service date
@@ -122,6 +122,7 @@ def shape_claims(bronze_claims: DataFrame) -> DataFrame:
         any_null([F.col("ClaimID"), F.col("TransactionID"), F.col("PatientID"), service]).alias(
             "is_quarantined"
         ),
+        *also,
     )
 
 
@@ -180,11 +181,12 @@ PROCEDURE_CODES = HistorySpec(
 )
 
 
-def shape_procedure_codes(bronze_codes: DataFrame) -> DataFrame:
+def shape_procedure_codes(bronze_codes: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     df = normalize_headers(bronze_codes)
     return df.select(
         "cpt_codes", "procedure_code_category", "procedure_code_descriptions", "code_status",
         any_null(["cpt_codes", "procedure_code_descriptions"]).alias("is_quarantined"),
+        *also,
     )
 
 

@@ -7,6 +7,7 @@ fails instead of silently binding values to the wrong names.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +44,36 @@ def read_landing_csv(
     return df.select(*columns, F.col("_metadata.file_path").alias("source_file"))
 
 
+def read_drops(spark: SparkSession, root: str, folder: str, columns: Sequence[str]) -> DataFrame:
+    """All CSV drops below ``root/folder`` as text, each bound by its own header's names.
+
+    Headers may name the columns in any order, with spaces for ``_`` and capitals; a file
+    whose header names other columns fails.  A drop is a file, or a folder of part files that
+    is named like one; ``source_file`` is its path below ``root``.  Empty fields are NULL.
+    """
+    cells = [f"c{i}" for i in range(len(columns))]
+    lines = (
+        spark.read.schema(text_schema(cells))
+        .options(multiLine=True, escape='"', recursiveFileLookup=True)
+        .csv(f"{root}/{folder}")
+        .select(F.array(*cells).alias("_cells"), F.col("_metadata.file_path").alias("_file"))
+    )
+    names = F.transform("_cells", lambda c: F.lower(F.replace(c, F.lit(" "), F.lit("_"))))
+    wanted = F.array(*[F.lit(c) for c in sorted(c.lower() for c in columns)])
+    is_header = F.array_sort(names).eqNullSafe(wanted)
+    headers = lines.filter(is_header).groupBy("_file").agg(F.first(names).alias("_names"))
+    unnamed = F.raise_error(F.concat(F.lit("no header with the expected columns: "), "_file")).cast("string")
+
+    def cell(name: str) -> Column:
+        value = F.get("_cells", (F.array_position("_names", F.lit(name.lower())) - 1).cast("int"))
+        return F.when(F.col("_names").isNull(), unnamed).when(value != "", value).alias(name)
+
+    below = re.sub(r"^\w+:/+", "/", root)
+    path = F.regexp_extract("_file", rf"\Q{below}\E/(.+?)(/part-[^/]*)?$", 1)
+    rows = lines.filter(~is_header).join(headers, "_file", "left")
+    return rows.select(*[cell(c) for c in columns], path.alias("source_file"))
+
+
 def tag_by_path(path: Column, rules: Sequence[tuple[str, str]]) -> Column:
     """The tag of the first rule whose text ``path`` contains, else NULL."""
     tag = F.lit(None).cast("string")
