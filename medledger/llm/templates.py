@@ -7,8 +7,10 @@ most sections, the leaf is one template and the other sections are variable fiel
 otherwise each distinct line is a template of its own.
 
 A template that occurs in many documents is dropped from all of them but the one with the
-smallest id, so shared text stays in the corpus once.  Leaves and lines are counted in
-partial sums, so that no task ever holds the lines of a leaf.
+smallest id, so shared text stays in the corpus once.  A long line hardly recurs by chance:
+it is dropped from the second document on, but only if it is the same in every character
+other than white space.  Leaves and lines are counted in partial sums, so that no task ever
+holds the lines of a leaf.
 
 Results for unusual rows: NULL and empty texts stay as they are; blank lines stay; rows
 with equal ids and texts are treated alike, and NULL ids come before others; an empty table
@@ -34,6 +36,8 @@ SECTIONS = 8
 SAME_SECTIONS = 6
 #: Documents in which a template must occur to be dropped.
 LEAST_DOCUMENTS = 10
+#: Bytes from which a line is long: copies of it are dropped from the second document on.
+LONG_BYTES = 80
 
 _FIELD = re.compile(rb"\S*[0-9]\S*")
 _DIGITS = re.compile(rb"[0-9]")
@@ -43,40 +47,48 @@ def _number(data: bytes) -> int:
     return xxhash.xxh3_64_intdigest(data) - (1 << 63)
 
 
-def parse(line: bytes) -> tuple[int, int, list[int]]:
-    """Leaf, masked line and sections of one line, as hashes."""
+def parse(line: bytes) -> tuple[int, int, list[int], int | None]:
+    """Leaf, masked line, sections and, if it is long, the line as it stands, as hashes."""
+    plain = b" ".join(line.split())
+    passage = _number(plain) if len(plain) >= LONG_BYTES else None
     if _DIGITS.search(line):
         line = _FIELD.sub(b"<*>", line)
     tokens = line.split()
     leaf = b" ".join([str(len(tokens)).encode(), *tokens[:DEPTH]])
     size = -(-len(tokens) // SECTIONS)
     sections = [_number(b" ".join(tokens[i * size : (i + 1) * size])) for i in range(SECTIONS)]
-    return _number(leaf), _number(b" ".join(tokens)), sections
+    return _number(leaf), _number(b" ".join(tokens)), sections, passage
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct masked lines of every document, with their line numbers."""
-    kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+    """The distinct lines of every document, short ones as masked, with their line numbers."""
+    kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int32())]
     for batch in batches:
         for part in text_slices(batch, "text"):
             owners, found = [], []
             for row, text in enumerate(utf8_of(part, "text")):
-                own: dict[int, tuple] = {}
+                own: dict[tuple, tuple] = {}
                 for number, line in enumerate(text.split(b"\n")):
                     if line and not line.isspace():
-                        leaf, masked, sections = parse(line)
-                        own.setdefault(masked, (leaf, masked, sections, []))[3].append(number)
+                        leaf, masked, sections, passage = parse(line)
+                        own.setdefault((masked, passage), (leaf, masked, sections, passage, []))[4].append(number)
                 owners += [row] * len(own)
                 found += own.values()
-            columns = zip(*found, strict=True) if found else [()] * 4
+            columns = zip(*found, strict=True) if found else [()] * 5
             arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
             rows = pa.array(owners, pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [part.column("id").take(rows), part.column("version").take(rows), *arrays],
-                ["id", "version", "leaf", "line", "sections", "numbers"],
+                ["id", "version", "leaf", "line", "sections", "passage", "numbers"],
             )
 
 
+def _later(lines: DataFrame, firsts: DataFrame, key: str) -> DataFrame:
+    """Occurrences of the keys in ``firsts`` outside the document that keeps them."""
+    found = lines.select("id", "version", key, "numbers").join(firsts, key)
+    return found.where(~F.struct("id", "version").eqNullSafe(F.col("first"))).select("id", "version", "numbers")
+
+
 def recurring_lines(documents: DataFrame, id_col: str, text_col: str, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """Lines to drop: ``id, version`` (a hash of the text) and ``numbers``, an array of line numbers."""
     rows = documents.select(
@@ -84,7 +96,8 @@ def recurring_lines(documents: DataFrame, id_col: str, text_col: str, least_docu
     )
     kind = rows.schema["id"].dataType.simpleString()
     lines = rows.mapInArrow(
-        _lines, f"id {kind}, version bigint, leaf bigint, line bigint, sections array<bigint>, numbers array<int>"
+        _lines,
+        f"id {kind}, version bigint, leaf bigint, line bigint, sections array<bigint>, passage bigint, numbers array<int>",
     ).checkpoint()
 
     section = [F.col("sections")[i] for i in range(SECTIONS)]
@@ -107,10 +120,16 @@ def recurring_lines(documents: DataFrame, id_col: str, text_col: str, least_docu
         .where(F.greatest("documents", F.coalesce("leaf_documents", F.lit(0))) >= least_documents)
         .select("line", F.coalesce("leaf_first", "first").alias("first"))
     )
+    passages = (
+        lines.where("passage IS NOT NULL")
+        .groupBy("passage")
+        .agg(F.count("*").alias("documents"), F.min(F.struct("id", "version")).alias("first"))
+        .where("documents > 1")
+        .drop("documents")
+    )
     return (
-        lines.select("id", "version", "line", "numbers")
-        .join(templates, "line")
-        .where(~F.struct("id", "version").eqNullSafe(F.col("first")))
+        _later(lines, templates, "line")
+        .union(_later(lines, passages, "passage"))
         .groupBy("id", "version")
         .agg(F.array_distinct(F.flatten(F.collect_list("numbers"))).alias("numbers"))
     )
