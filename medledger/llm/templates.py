@@ -2,15 +2,17 @@
 
 Lines are parsed as log messages are, by a tree of fixed depth: the number of tokens
 comes first, then the leading tokens, where a token with a digit counts as a variable
-field.  The lines of a leaf are compared in a fixed number of sections.  If all agree in
-most sections, the leaf is one template and the other sections are variable fields;
-otherwise each distinct line is a template of its own.
-
-A template that occurs in many documents is dropped from all of them but the one with the
-smallest id, so shared text stays in the corpus once.  A long line hardly recurs by chance:
-it is dropped from the second document on, but only if it is the same in every character
-other than white space.  Leaves and lines are counted in partial sums, so that no task ever
-holds the lines of a leaf.
+field.  The lines of a leaf are compared in a fixed number of sections.  Two lines are
+variants of one template if they agree in most sections; a leaf may hold any number of
+templates beside unrelated lines.  Variants meet by the hashes of the sections they agree in,
+so lines are never compared in pairs.
+
+A line that occurs in many documents, itself or as variants, is dropped wherever an earlier
+document (by id) has it or a variant, so shared text stays in the corpus once.  A long line
+hardly recurs by chance: it is dropped from the second document on, but only if it is the
+same in every character other than white space.  To tell whether documents are many, the
+first few of each line and of each set of agreeing sections are enough, so no task ever
+holds all lines of a leaf.
 
 Results for unusual rows: NULL and empty texts stay as they are; blank lines stay; rows
 with equal ids and texts are treated alike, and NULL ids come before others; an empty table
@@ -21,17 +23,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import combinations
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medledger.llm.batches import free_name, text_slices, utf8_of
 
 #: Leading tokens that choose a leaf.
 DEPTH = 3
-#: Sections of a line, and how many of them must agree within a leaf for one template.
+#: Sections of a line, and how many of them must agree in variants of one template.
 SECTIONS = 8
 SAME_SECTIONS = 6
 #: Documents in which a template must occur to be dropped.
@@ -83,6 +86,43 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _agreements() -> Column:
+    """One hash for each choice of sections that may agree; variants share at least one."""
+    chosen = enumerate(combinations(range(SECTIONS), SAME_SECTIONS))
+    return F.array(*(F.xxhash64(F.lit(n), "leaf", *(F.col("sections")[i] for i in c)) for n, c in chosen))
+
+
+def _first_documents(rows: DataFrame, key: str, number: int) -> DataFrame:
+    """The rows of the ``number`` smallest documents of every key."""
+    place = F.dense_rank().over(Window.partitionBy(key).orderBy("id", "version"))
+    return rows.withColumn("place", place).where(F.col("place") <= number).drop("place")
+
+
+def _templates(lines: DataFrame, least_documents: int) -> DataFrame:
+    """Masked lines that occur in enough documents, themselves or as variants: ``line, first``."""
+    document = F.struct("id", "version").alias("document")
+    leaves = lines.groupBy("leaf").count().where(F.col("count") >= least_documents).select("leaf")
+    common = lines.select("id", "version", "leaf", "line", "sections").join(leaves, "leaf", "left_semi")
+    own = _first_documents(common, "line", least_documents).checkpoint()
+    keyed = own.select("id", "version", "line", F.explode(_agreements()).alias("agreement"))
+    shared = (
+        _first_documents(keyed, "agreement", least_documents)
+        .groupBy("agreement")
+        .agg(F.collect_set(document).alias("documents"))
+        .where(F.size("documents") > 1)
+    )
+    variants = keyed.select("line", "agreement").distinct().join(shared, "agreement")
+    return (
+        variants.select("line", F.explode("documents").alias("document"))
+        .union(own.select("line", document))
+        .distinct()
+        .groupBy("line")
+        .agg(F.count("*").alias("documents"), F.min("document").alias("first"))
+        .where(F.col("documents") >= least_documents)
+        .drop("documents")
+    )
+
+
 def _later(lines: DataFrame, firsts: DataFrame, key: str) -> DataFrame:
     """Occurrences of the keys in ``firsts`` outside the document that keeps them."""
     found = lines.select("id", "version", key, "numbers").join(firsts, key)
@@ -100,26 +140,7 @@ def recurring_lines(documents: DataFrame, id_col: str, text_col: str, least_docu
         f"id {kind}, version bigint, leaf bigint, line bigint, sections array<bigint>, passage bigint, numbers array<int>",
     ).checkpoint()
 
-    section = [F.col("sections")[i] for i in range(SECTIONS)]
-    own = lines.groupBy("leaf", "line").agg(
-        F.count("*").alias("documents"),
-        F.min(F.struct("id", "version")).alias("first"),
-        *(F.min(s).alias(f"s{i}") for i, s in enumerate(section)),
-    )
-    distinct = own.where("documents > 0").checkpoint()
-    same = sum(((F.min(f"s{i}") == F.max(f"s{i}")).cast("int") for i in range(1, SECTIONS)), (F.min("s0") == F.max("s0")).cast("int"))
-    leaves = (
-        distinct.groupBy("leaf")
-        .agg(F.sum("documents").alias("leaf_documents"), F.min("first").alias("leaf_first"), same.alias("same"))
-        .where((F.col("leaf_documents") >= least_documents) & (F.col("same") >= SAME_SECTIONS))
-        .drop("same")
-    )
-    templates = (
-        distinct.select("leaf", "line", "documents", "first")
-        .join(leaves, "leaf", "left")
-        .where(F.greatest("documents", F.coalesce("leaf_documents", F.lit(0))) >= least_documents)
-        .select("line", F.coalesce("leaf_first", "first").alias("first"))
-    )
+    templates = _templates(lines, least_documents)
     passages = (
         lines.where("passage IS NOT NULL")
         .groupBy("passage")
