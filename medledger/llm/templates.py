@@ -2,10 +2,11 @@
 
 Lines are parsed as log messages are, by a tree of fixed depth: the number of tokens
 comes first, then the leading tokens, where a token with a digit counts as a variable
-field.  The lines of a leaf are compared in a fixed number of sections.  Two lines are
-variants of one template if they agree in most sections; a leaf may hold any number of
-templates beside unrelated lines.  Variants meet by the hashes of the sections they agree in,
-so lines are never compared in pairs.
+field.  What follows the leading tokens is compared in a fixed number of sections, or token
+by token if it is shorter.  Two lines are variants of one template if at most a quarter of
+these differ, so very short lines must be equal; a leaf may hold any number of templates
+beside unrelated lines.  Variants meet by the hashes of the sections they agree in, so lines
+are never compared in pairs.
 
 A line that occurs in many documents, itself or as variants, is dropped wherever an earlier
 document (by id) has it or a variant, so shared text stays in the corpus once.  A long line
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 import xxhash
@@ -34,9 +35,9 @@ from medledger.llm.batches import free_name, text_slices, utf8_of
 
 #: Leading tokens that choose a leaf.
 DEPTH = 3
-#: Sections of a line, and how many of them must agree in variants of one template.
+#: Sections of a line after its leading tokens; one in so many may differ in variants of one template.
 SECTIONS = 8
-SAME_SECTIONS = 6
+ONE_DIFFERS_IN = 4
 #: Documents in which a template must occur to be dropped.
 LEAST_DOCUMENTS = 10
 #: Bytes from which a line is long: copies of it are dropped from the second document on.
@@ -58,14 +59,16 @@ def parse(line: bytes) -> tuple[int, int, list[int], int | None]:
         line = _FIELD.sub(b"<*>", line)
     tokens = line.split()
     leaf = b" ".join([str(len(tokens)).encode(), *tokens[:DEPTH]])
-    size = -(-len(tokens) // SECTIONS)
-    sections = [_number(b" ".join(tokens[i * size : (i + 1) * size])) for i in range(SECTIONS)]
+    rest = tokens[DEPTH:]
+    count = min(len(rest), SECTIONS)
+    ends = [i * len(rest) // count for i in range(count + 1)] if count >= ONE_DIFFERS_IN else []
+    sections = [xxhash.xxh32_intdigest(b" ".join(rest[a:b])) - (1 << 31) for a, b in pairwise(ends)]
     return _number(leaf), _number(b" ".join(tokens)), sections, passage
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct lines of every document, short ones as masked, with their line numbers."""
-    kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int32())]
+    kinds = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int64(), pa.list_(pa.int32())]
     for batch in batches:
         for part in text_slices(batch, "text"):
             owners, found = [], []
@@ -88,8 +91,12 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _agreements() -> Column:
     """One hash for each choice of sections that may agree; variants share at least one."""
-    chosen = enumerate(combinations(range(SECTIONS), SAME_SECTIONS))
-    return F.array(*(F.xxhash64(F.lit(n), "leaf", *(F.col("sections")[i] for i in c)) for n, c in chosen))
+    found = F.lit(None)
+    for count in range(ONE_DIFFERS_IN, SECTIONS + 1):
+        chosen = enumerate(combinations(range(count), count - count // ONE_DIFFERS_IN))
+        hashes = (F.xxhash64(F.lit(n), "leaf", *(F.col("sections")[i] for i in c)) for n, c in chosen)
+        found = F.when(F.size("sections") == count, F.array(*hashes)).otherwise(found)
+    return found
 
 
 def _first_documents(rows: DataFrame, key: str, number: int) -> DataFrame:
@@ -137,7 +144,7 @@ def recurring_lines(documents: DataFrame, id_col: str, text_col: str, least_docu
     kind = rows.schema["id"].dataType.simpleString()
     lines = rows.mapInArrow(
         _lines,
-        f"id {kind}, version bigint, leaf bigint, line bigint, sections array<bigint>, passage bigint, numbers array<int>",
+        f"id {kind}, version bigint, leaf bigint, line bigint, sections array<int>, passage bigint, numbers array<int>",
     ).checkpoint()
 
     templates = _templates(lines, least_documents)
