@@ -6,7 +6,7 @@ only after its structure is confirmed: candidates in base64 or hex are decoded,
 
 * a ``private_key`` must parse as a DER key (PKCS #1, PKCS #8 or SEC 1) whose nested
   lengths fill their parents exactly, or as an OpenSSH key whose length-prefixed fields
-  lie within it;
+  lie within it; its lines may be indented, or joined by escaped line ends as in JSON;
 * a ``signed_token`` must start with a header that decodes to a JSON object naming its
   signature algorithm.
 
@@ -38,8 +38,14 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")  # a run of 16 or more is the whole run
 _NAMES = (b"passw", b"secret", b"token", b"apikey", b"api_key")
-_RUN = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
-_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{16,})\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# In quoted text a line end may be written as an escape, whose letter is not part of what follows.
+_ESCAPED = r"(?<=\\[nrt])|(?<=\\)(?![nrt])"
+_BREAK = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*")
+_LINE = re.compile(rf"(?:(?<![A-Za-z0-9+/\\])|{_ESCAPED})[A-Za-z0-9+/]{{40,}}")
+_RUN = re.compile(rf"[A-Za-z0-9+/]+(?:{_BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}")
+_TOKEN = re.compile(
+    rf"(?:(?<![A-Za-z0-9_\\-])|{_ESCAPED})([A-Za-z0-9_-]{{16,}})\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*"
+)
 
 # Bytes classed as hex digits (h) or not, and as characters of encoded text (b) or not:
 # a search for a long run of one letter finds the few texts worth a closer look.
@@ -49,6 +55,8 @@ _ENCODED_CLASS = bytes(98 if b in _ENCODED else 32 for b in range(256))
 
 _INTEGER, _OCTETS, _SEQUENCE = 0x02, 0x04, 0x30
 _OPENSSH = b"openssh-key-v1\x00"
+# How keys start: a sequence, its length and an integer, or the first bytes of an OpenSSH key.
+_KEY_START = re.compile(rb"0(?:[\x00-\x7F]|\x81.|\x82..|\x83.{3}|\x84.{4})\x02|openssh", re.DOTALL)
 
 
 def _field(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
@@ -112,9 +120,29 @@ def _openssh_key(data: bytes) -> int:
     return at if at <= len(data) and sizes[0] and sizes[3] and sizes[4] else 0
 
 
+def _starts_key(line: str) -> bool:
+    """Whether a line of encoded text can be the first one of a private key."""
+    if _KEY_START.match(base64.b64decode(line[:12])):
+        return True
+    digits = re.match(r"(?:[0-9A-Fa-f]{2}){7,9}", line)
+    return bool(digits and _KEY_START.match(bytes.fromhex(digits[0])))
+
+
+def _private_keys(text: str) -> Iterator[tuple[str, int, int]]:
+    """Spans of private keys; each may start at any line of a longer encoded run."""
+    last = 0
+    for line in _LINE.finditer(text):
+        if line.start() >= last and _starts_key(line[0]):
+            if end := _key_end(text, *_RUN.match(text, line.start()).span()):
+                yield "private_key", line.start(), end
+                last = end
+
+
 def _key_end(text: str, start: int, end: int) -> int:
     """Where the private key ends that the encoded run ``text[start:end]`` starts with, else 0."""
-    places = [i for i in range(start, end) if text[i] not in "\r\n="]
+    breaks = [m.span() for m in _BREAK.finditer(text, start, end)]
+    lines = zip([start, *(b for _, b in breaks)], [*(a for a, _ in breaks), end], strict=True)
+    places = [i for line in lines for i in range(*line) if text[i] != "="]
     run = "".join([text[i] for i in places])
     forms = [(4, 3, lambda: base64.b64decode(run[: len(run) // 4 * 4] + (run[len(run) // 4 * 4 :] + "==")[:4] * (len(run) % 4 > 1)))]
     digits = re.match(r"[0-9A-Fa-f]*", run)[0]
@@ -156,9 +184,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     runs = raw.translate(_ENCODED_CLASS)
     if b"b" * 16 in runs:
         if b"b" * 40 in runs:
-            for m in _RUN.finditer(text):
-                if end := _key_end(text, *m.span()):
-                    found.append(("private_key", m.start(), end))
+            found += _private_keys(text)
         found += [("signed_token", *m.span()) for m in _TOKEN.finditer(text) if _signed_header(m[1])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
