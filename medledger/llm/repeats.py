@@ -5,9 +5,9 @@ the shorter strings in it.  Equal strings have equal parts, so they meet, wherev
 stand; neighbouring strings mostly share theirs, so a stretch of text travels as one
 piece.  Pieces are dealt to buckets by that hash, compressed a batch at a time.
 
-Each bucket keeps a logarithmic family of sparse suffix arrays.  A new batch of pieces is
-sorted by the part they are filed under, searched for repeats within itself, then
-merge-scanned against every existing level for strings that occur in both.  Levels of
+Each bucket keeps a logarithmic family of levels, which hold pieces sorted by the part they
+are filed under.  A new batch is searched for repeats within itself, then matched by hash
+against every existing level for strings that occur in both.  Levels of
 similar size are merged, so their number grows with the logarithm of the batches.  A piece
 whose strings are all known already isn't stored, so copies take no room.
 
