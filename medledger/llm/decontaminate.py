@@ -10,7 +10,9 @@ shorter).  Words that occur in no phrase can't be part of a match.  They become
 stretches between gaps that are shorter than the shortest phrase are left out of the
 index, which makes it small without losing a match.
 
-The benchmark reaches executors in blocks of bounded size, one pass over a shard each.
+The benchmark reaches executors in blocks of bounded size, one pass over a shard each.  The
+result of a pass is written to the checkpoint folder before the next block is read, so
+memory follows the size of a block, not that of the benchmark.
 
 Words are runs of ASCII letters (in either case), digits and non-ASCII characters.
 Results for unusual rows: NULL and wordless texts have no words and no hits; rows are
@@ -206,6 +208,8 @@ def find_passages(
     kind = StructType.fromDDL(f"`{output}` struct<n_words: bigint, n_hit: bigint, items: array<string>, spans: array<{_SPAN}>>")
     schema = StructType([*(StructField(f.name, f.dataType) for f in documents.schema), *kind])
     for number in range(blocks):
+        if number:
+            documents = documents.checkpoint()
         rows = benchmark.where(block == number) if blocks > 1 else benchmark
         items = rows.select(F.col(item_col).cast("string"), item_text_col).collect()
         documents = documents.mapInArrow(_passes(items, phrase_words, text_col, output), schema)

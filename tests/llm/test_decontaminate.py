@@ -81,6 +81,8 @@ def test_odd_rows_and_blocks(spark, monkeypatch):
     whole = sorted(str(r) for r in check(documents, benchmark))
     monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 40)
     assert sorted(str(r) for r in check(documents, benchmark)) == whole
+    plan = decontaminate.find_passages(documents, benchmark)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1  # earlier blocks are done with
     check(documents.limit(0), benchmark)
     check(documents, benchmark.limit(0))
 
