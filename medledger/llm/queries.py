@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medledger.llm import bpe, decontaminate, quality, repeats, secrets, simhash, templates, token_counts, toxicity, warc
+from medledger.llm import bpe, decontaminate, merkle, quality, repeats, secrets, simhash, templates, token_counts, toxicity, warc
 from medledger.sources.storage import new_work_dir
 
 #: Tokens that fit in one training sequence.
@@ -129,3 +129,19 @@ def repeated_string_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256")
     )
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A Merkle proof for every document, and whether a copy that lost its line breaks in transit is found out.
+
+    Half of the documents (by a checksum of their ids) are checked in such a damaged copy.
+    """
+    documents = _table(spark, source_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    damaged = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit("")))
+    received = merkle.digest_of([*fields, F.coalesce(damaged, "text")])
+    proofs = merkle.prove(documents, merkle.digest_of([*fields, F.col("text")]), "source", "doc_id", {"received": received})
+    folded = merkle.fold(F.col("received"), F.col("path"))
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
