@@ -72,10 +72,11 @@ def _roots(levels: list[DataFrame]) -> DataFrame:
     return roots
 
 
-def _with_paths(levels: list[DataFrame], above: DataFrame) -> DataFrame:
+def _with_paths(levels: list[DataFrame], above: DataFrame, folder: str) -> DataFrame:
     """The leaves with ``path``: their siblings at every level, then what ``above`` (``tree, path, subroot``) says.
 
     A step of a path has the digests ``before`` and ``after`` the node, each joined to one text.
+    Levels are written as they are done, which keeps plans short however high the trees are.
     """
     placed = None
     for level, nodes in reversed(list(enumerate(levels))):
@@ -92,6 +93,9 @@ def _with_paths(levels: list[DataFrame], above: DataFrame) -> DataFrame:
             )
             within = within.withColumn("path", F.concat(F.array(step), "path")).drop("bucket", "family")
             found = within.unionByName(found)
+        if level:
+            found.write.parquet(f"{folder}/paths{level}")
+            found = found.sparkSession.read.parquet(f"{folder}/paths{level}")
         placed = found
     return placed
 
@@ -117,9 +121,9 @@ def prove(documents: DataFrame, leaf: Column, group: str, order: str, keep: dict
     top = _levels(leaves(subroots, ["name"]), f"{folder}/top")
     root = _roots(top).first()
     start = spark.createDataFrame([("all", [], "")], "tree string, path array<struct<before: string, after: string>>, subroot string")
-    above = _with_paths(top, start).select(F.col("name").alias("tree"), "path", F.col("digest").alias("subroot"))
+    above = _with_paths(top, start, f"{folder}/top").select(F.col("name").alias("tree"), "path", F.col("digest").alias("subroot"))
     above.write.parquet(f"{folder}/above")
-    found = _with_paths(levels, spark.read.parquet(f"{folder}/above"))
+    found = _with_paths(levels, spark.read.parquet(f"{folder}/above"), f"{folder}/groups")
     return found.select(
         "kept.*", F.col("digest").alias("leaf"), "subroot", F.lit(root["digest"] if root else None).cast("string").alias("root"), "path"
     )
