@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medledger.llm.ranks import ranked
+from medledger.llm.ranks import group_key, ranked
 from medledger.sources.storage import new_work_dir
 
 #: Consecutive nodes under one parent.
@@ -108,10 +108,8 @@ def prove(documents: DataFrame, leaf: Column, group: str, order: str, keep: dict
     """
     spark = documents.sparkSession
     folder = new_work_dir(spark, "merkle")
-    # "-" sorts before "=", so documents without a group come first.
-    tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("-"))
     kept = F.struct(F.col(order), *(value.alias(name) for name, value in (keep or {}).items()))
-    rows = documents.select(tree.alias("tree"), F.col(order).alias("place"), leaf.alias("digest"), kept.alias("kept"))
+    rows = documents.select(group_key(group).alias("tree"), F.col(order).alias("place"), leaf.alias("digest"), kept.alias("kept"))
 
     def leaves(nodes: DataFrame, by: list[str]) -> DataFrame:
         return ranked(nodes, "tree", [F.col(c) for c in by], "first", "size").withColumn("last", F.col("first"))

@@ -11,6 +11,11 @@ from medledger.sources.storage import new_work_dir
 _PARTITION_BITS = 33
 
 
+def group_key(column: str) -> Column:
+    """A text that tells groups apart and is never NULL; it sorts like the column's text, NULL first."""
+    return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit("-"))
+
+
 def ranked(rows: DataFrame, group: str, order: list[Column], rank: str, size: str | None = None) -> DataFrame:
     """``rows`` with ``rank``, the place from 0 within ``group`` by ``order``, and the group's ``size``.
 

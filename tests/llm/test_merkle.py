@@ -4,8 +4,22 @@ from hashlib import sha256
 from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 
-from medledger.llm import merkle, queries
+from medledger.llm import merkle
+
+
+def manifest(documents):
+    """Proofs, checked against documents half of which are made to lose their line breaks."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    half = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    text = F.when(half, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    received = {"received": merkle.digest_of([*fields, text])}
+    found = merkle.prove(documents, merkle.digest_of([*fields, F.col("text")]), "source", "doc_id", received)
+    found = found.withColumn("folded", merkle.fold(F.col("received"), F.col("path")))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("path")), "folded", F.col("folded") == F.col("root")
+    ).collect()
 
 
 def h(*parts):
@@ -54,22 +68,21 @@ SHAPE = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 @pytest.mark.parametrize("sizes", [{"a": 1}, {"a": 28, "é": 9, None: 4, "": 1, "Z": 3}, {f"s{i}": 2 for i in range(11)}])
-def test_small_trees(spark, tmp_path, sizes):
+def test_small_trees(spark, sizes):
     rows, at = [], 0
     for source, n in sizes.items():
         for _ in range(n):
             at += 1
             rows.append((at * 37 % 1009, [None, "", "two\nlines", "plain é"][at % 4], "en" if at % 3 else None, source, at % 5 or None))
-    spark.createDataFrame(rows, SHAPE).repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
-    found = queries.dataset_manifest(spark, str(tmp_path)).collect()
-    assert sorted(map(tuple, found)) == sorted(plain(spark.createDataFrame(rows, SHAPE).collect()))
+    documents = spark.createDataFrame(rows, SHAPE)
+    assert sorted(map(tuple, manifest(documents.repartition(4)))) == sorted(plain(documents.collect()))
 
 
 def test_real_documents(spark, medium_dir):
-    found = queries.dataset_manifest(spark, medium_dir).collect()
-    rows = spark.read.parquet(f"{medium_dir}/documents.parquet").collect()
-    assert sorted(map(tuple, found)) == sorted(plain(rows))
-    assert {r["verified"] for r in found} == {True, False}
+    documents = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    found = manifest(documents)
+    assert sorted(map(tuple, found)) == sorted(plain(documents.collect()))
+    assert {r[-1] for r in found} == {True, False}
 
 
 def test_repeated_ids_and_no_rows(spark):
