@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medledger.llm import bpe, decontaminate, quality, repeats, secrets, simhash, templates, token_counts, toxicity, warc
+from medledger.llm import bpe, decontaminate, language_model, quality, repeats, secrets, simhash, templates, token_counts, toxicity, warc
 from medledger.sources.storage import new_work_dir
 
 #: Tokens that fit in one training sequence.
@@ -129,3 +129,10 @@ def repeated_string_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256")
     )
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of every document; a tenth of the ids is held out of what the model learns from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    scored = language_model.score(_table(spark, source_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
