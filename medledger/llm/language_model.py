@@ -38,9 +38,9 @@ from medledger.llm.batches import utf8_of
 from medledger.sources.storage import new_work_dir
 
 #: Bytes of text that are coded together, and that are hashed at once.
-SLICE_BYTES, PIECE_BYTES = 16 << 20, 1 << 20
+SLICE_BYTES, PIECE_BYTES = 8 << 20, 1 << 20
 #: Tokens whose pairs a bucket is meant for.
-BUCKET_TOKENS = 4 << 20
+BUCKET_TOKENS = 2 << 20
 #: A slice reports words that it has so often, so that large restaurants are known.
 OFTEN = 100
 #: Share of a customer that each table gives to the parent, and weight of the parent in an empty restaurant.
@@ -191,16 +191,22 @@ def _dealt(bucket: np.ndarray, columns: dict[str, np.ndarray], **more) -> Iterat
         yield pa.RecordBatch.from_pydict({"bucket": [int(bucket[start])], "at": [start], **packed, **more})
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one at a time: each holds megabytes."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield batch.slice(at, 1).to_pylist()[0]
+
+
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
     """Rows sorted by bucket, bucket by bucket."""
     bucket, rows = None, []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["bucket"] != bucket:
-                if rows:
-                    yield bucket, rows
-                bucket, rows = row["bucket"], []
-            rows.append(row)
+    for row in _rows(batches):
+        if row["bucket"] != bucket:
+            if rows:
+                yield bucket, rows
+            bucket, rows = row["bucket"], []
+        rows.append(row)
     if rows:
         yield bucket, rows
 
@@ -253,37 +259,43 @@ def seat(
     return average, tables
 
 
+def _spread_of(words: np.ndarray, spread: dict[int, int]) -> np.ndarray:
+    """Over how many buckets the restaurant of each word is spread."""
+    found = np.ones(len(words), np.int64)
+    large = np.flatnonzero(np.isin(words, np.array(list(spread), np.uint64)))
+    found[large] = [spread[int(w)] for w in words[large]]
+    return found
+
+
 def _pairs(buckets: int, spread: dict[int, int]):
     """Slices to rows with the pairs that each bucket owns."""
-    large = np.array(sorted(spread), np.uint64)
-    parts = np.array([spread[int(w)] for w in large], np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                found = Slice(row)
-                shares = np.ones(len(found.words), np.int64)
-                if len(large):
-                    near = np.minimum(np.searchsorted(large, found.words), len(large) - 1)
-                    shares = np.where(large[near] == found.words, parts[near], 1)
-                before, after, shares = found.words[found.before], found.words[found.after], shares[found.before]
-                bucket = (_share(before, buckets) + _share(after, shares)) % buckets
-                columns = {"before": before, "after": after, "counts": found.pair_counts.astype(np.uint32), "spread": shares.astype(np.uint32)}
-                yield from _dealt(bucket, columns, slice=[row["slice"]])
+        for row in _rows(batches):
+            found = Slice(row)
+            before, after = found.words[found.before], found.words[found.after]
+            bucket = (_share(before, buckets) + _share(after, _spread_of(found.words, spread)[found.before])) % buckets
+            columns = {"before": before, "after": after, "counts": found.pair_counts.astype(np.uint32)}
+            yield from _dealt(bucket, columns, slice=[row["slice"]])
 
     return run
 
 
-def _restaurants(word_buckets: int):
+def _restaurants(word_buckets: int, spread: dict[int, int]):
     """Rows of pairs to answers for their slices, and to tables for the buckets that own words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, rows in _gathered(batches):
-            parts = [_unpack(r["before"], "<u8") for r in rows]
-            before, after = np.concatenate(parts), np.concatenate([_unpack(r["after"], "<u8") for r in rows])
+            ends = []
+            before, after, counts = [], [], []
+            for row in rows:
+                before.append(_unpack(row.pop("before"), "<u8"))
+                after.append(_unpack(row.pop("after"), "<u8"))
+                counts.append(_unpack(row.pop("counts"), "<u4"))
+                ends.append(len(before[-1]))
+            before, after, ends = np.concatenate(before), np.concatenate(after), np.cumsum(ends)
             _, first, pair = np.unique(before * _MIX + after, return_index=True, return_inverse=True)
-            customers = np.bincount(pair, np.concatenate([_unpack(r["counts"], "<u4") for r in rows])).astype(np.int64)
-            shares = np.concatenate([_unpack(r["spread"], "<u4") for r in rows])[first]
+            customers = np.bincount(pair, np.concatenate(counts)).astype(np.int64)
             before, after = before[first], after[first]
             learnt = np.flatnonzero(customers)
             places, place = np.unique(before[learnt], return_inverse=True)
@@ -291,12 +303,9 @@ def _restaurants(word_buckets: int):
             n = customers[learnt]
             # Restaurants are dealt out at random, so a bucket's own words show how frequent each is.
             chance = (np.bincount(word, n) / max(n.sum(), 1))[word]
-            spread = np.ones(len(places), np.int64)
-            spread[place] = shares[learnt]
-            average, tables = seat(n, place, chance, spread, np.random.default_rng(bucket))
+            average, tables = seat(n, place, chance, _spread_of(places, spread), np.random.default_rng(bucket))
             own = np.zeros(len(customers), np.float32)
             own[learnt] = n - DISCOUNT * average
-            ends = np.cumsum([len(p) for p in parts])
             for row, answer in zip(rows, np.split(own[pair], ends[:-1]), strict=True):
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -323,11 +332,10 @@ def _asked(word_buckets: int):
     """Slices to rows with the words that each bucket owns, and how often they were learnt."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                found = Slice(row)
-                columns = {"words": found.words, "numbers": found.counts.astype(np.float64)}
-                yield from _dealt(_share(found.words, word_buckets), columns, slice=[row["slice"]])
+        for row in _rows(batches):
+            found = Slice(row)
+            columns = {"words": found.words, "numbers": found.counts.astype(np.float64)}
+            yield from _dealt(_share(found.words, word_buckets), columns, slice=[row["slice"]])
 
     return run
 
@@ -369,7 +377,7 @@ def _scored(tokens: float, words: float, customers: float, tables: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, row in enumerate(batch.drop_columns(["ids"]).to_pylist()):
+            for at, row in enumerate(_rows([batch.drop_columns(["ids"])])):
                 found = Slice(row)
                 own = np.concatenate([_unpack(a["numbers"], "<f4") for a in row["pairs"]])
                 told = np.concatenate([_unpack(a["numbers"], "<f8,<f8,<f8,<f8").view("<f8").reshape(-1, 4) for a in row["known"]])
@@ -411,7 +419,7 @@ def score(documents: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
     slices = written(texts.mapInArrow(_coded, shape), "slices")
     n_tokens = slices.select(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     buckets = int(n_tokens // BUCKET_TOKENS) + 1
-    word_buckets = buckets // 4 + 1
+    word_buckets = buckets // 8 + 1
     # Each of these has at least half a bucket's tokens, so they are no more than two a bucket.
     large = slices.select(F.inline("often")).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") > BUCKET_TOKENS // 2).collect()
     spread = {r["word"] % (1 << 64): 2 * r["n"] // BUCKET_TOKENS + 1 for r in large}
@@ -421,10 +429,10 @@ def score(documents: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
 
     coded = slices.drop("ids", "rows", "often")
     pairs = coded.mapInArrow(
-        _pairs(buckets, spread), "bucket bigint, at bigint, before binary, after binary, counts binary, spread binary, slice bigint"
+        _pairs(buckets, spread), "bucket bigint, at bigint, before binary, after binary, counts binary, slice bigint"
     )
     passed = "bucket bigint, at bigint, words binary, numbers binary, slice bigint"
-    seated = written(met(pairs, buckets).mapInArrow(_restaurants(word_buckets), passed), "pairs")
+    seated = written(met(pairs, buckets).mapInArrow(_restaurants(word_buckets, spread), passed), "pairs")
     asked = coded.mapInArrow(_asked(word_buckets), passed).unionByName(seated.where("slice is null"))
     answers = "slice bigint, at bigint, numbers binary, totals array<double>"
     known = written(met(asked, word_buckets).mapInArrow(_parent(word_buckets), answers), "words")
