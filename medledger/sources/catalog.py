@@ -7,6 +7,7 @@ name from SQL.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,23 @@ from pyspark.sql.types import StructType
 from medledger.sources.tables import read_table
 
 
-def save_table(df: DataFrame, name: str, path: str | None = None) -> None:
-    """Replace the catalog table ``name`` with ``df`` (optionally stored at ``path``)."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
+def save_table(df: DataFrame, name: str, path: str) -> None:
+    """Replace the catalog table ``name`` with ``df``, stored in a new folder below ``path``.
+
+    The name moves on only after all rows are written, so a failed replacement leaves the
+    table as it was, and ``df`` may read the table that it replaces.  Earlier folders stay.
+    """
+    spark, folder = df.sparkSession, f"{path}/{uuid.uuid4().hex[:12]}"
+    df.write.parquet(folder)
+    if "." in name:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rsplit('.', 1)[0]}")
+    stored = spark.read.parquet(folder)
+    if spark.catalog.tableExists(name) and spark.table(name).schema == stored.schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, folder, "parquet")
 
 
 def ensure_table(spark: SparkSession, name: str, schema: str, path: str | None = None) -> None:
@@ -47,10 +59,9 @@ def append_table(df: DataFrame, name: str, schema: str, path: str | None = None)
     _typed(df, schema).write.insertInto(name)
 
 
-def refresh_table(df: DataFrame, name: str, schema: str, path: str | None = None) -> None:
+def refresh_table(df: DataFrame, name: str, schema: str, path: str) -> None:
     """Reload a catalog table completely: its rows are replaced, never appended to."""
-    ensure_table(df.sparkSession, name, schema, path)
-    _typed(df, schema).write.insertInto(name, overwrite=True)
+    save_table(_typed(df, schema), name, path)
 
 
 def register_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
