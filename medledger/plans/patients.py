@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from medledger.functions.money import cents, cents_sum, money
 from medledger.functions.quality import null_count
-from medledger.plans.quality import strip_ws
+from medledger.operators import bitemporal
 from medledger.plans import gold, silver
+from medledger.plans.quality import strip_ws
 from medledger.plans.revenue import DENIED_STATUSES
 from medledger.plans.settings import CLAIM_TAG_SOURCES
 from medledger.sources.sinks import replace_table
@@ -157,3 +159,14 @@ def deidentified_billing_extract(spark: SparkSession, source_dir: str, secret: s
         secret or secrets.token_hex(32),
     )
     return replace_table(rows, f"{new_work_dir(spark, 'research')}/billing")
+
+
+def learn_addresses(history: DataFrame | None, bronze_patients: DataFrame, loaded: dt.date) -> DataFrame:
+    """The patients' addresses on two time axes after a load brought some of their records.
+
+    See ``operators.bitemporal``; ``history`` is None before the first load.
+    """
+    records = silver.shape_patients(bronze_patients).select("patient_key", "address", "src_modifieddate")
+    if history is None:
+        history = bitemporal.empty_history(records, "patient_key", "address")
+    return bitemporal.learn(history, records, "patient_key", "address", "src_modifieddate", loaded)

@@ -8,7 +8,7 @@ name from SQL.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +64,11 @@ def refresh_table(df: DataFrame, name: str, schema: str, path: str) -> None:
     save_table(_typed(df, schema), name, path)
 
 
-def register_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
-    """Make raw tables queryable by name from SQL (session-scoped views)."""
-    for name in names:
-        read_table(spark, folder, name).createOrReplaceTempView(name)
+def register_tables(spark: SparkSession, folder: str, names: Iterable[str] | Mapping[str, str]) -> None:
+    """Make raw tables queryable by name from SQL (session-scoped views).
+
+    A mapping gives the SQL name of each raw table: ``{"claims": "claims_landing"}``.
+    """
+    pairs = names.items() if isinstance(names, Mapping) else ((n, n) for n in names)
+    for name, table in pairs:
+        read_table(spark, folder, table).createOrReplaceTempView(name)

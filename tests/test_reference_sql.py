@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 import medledger.plans as plans
-from medledger.plans import backfill, codesets, gold, ingest, quality, reports, revenue, silver
+from medledger.plans import backfill, claims, codesets, gold, ingest, quality, receivables, reports, revenue, silver
 from tests.compare import assert_same_rows, write_without_ties
 from tests.conftest import data_dir
 
@@ -82,6 +82,9 @@ JOBS = {
     "diagnosis_code_depths": codesets.diagnosis_code_depths,
     "silver_diagnosis_codes_upsert": codesets.silver_diagnosis_codes_upsert,
     "charges_by_diagnosis_chapter": revenue.charges_by_diagnosis_chapter,
+    "receivables_by_day": receivables.receivables_by_day_report,
+    "accounts_payable_credits": receivables.payable_credits_report,
+    "claims_typed_load": claims.typed_claims_load,
     "star_schema_build": gold.star_schema_build,
 }
 
