@@ -43,6 +43,8 @@ LENGTH = 200
 PART = 50
 #: Bytes of text that a bucket is meant for.
 BUCKET_BYTES = 24 << 20
+#: Bytes of text whose pieces are held together before they go to their buckets.
+SLICE_BYTES = 8 << 20
 #: Pieces filed under one part that a level of a bucket may hold.
 MOST_ALIKE = 50_000
 #: Pieces whose strings leave a bucket in one batch of rows.
@@ -213,18 +215,17 @@ class Family:
 
 
 def _dealt(buckets: int):
-    """Batches of texts to compressed batches of pieces, a row for each bucket."""
+    """Texts to compressed pieces: a row for each slice of texts and bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(3)
-        for batch in batches:
+        for part in (part for batch in batches for part in text_slices(batch, "text", SLICE_BYTES)):
             found: list[tuple] = []
-            for part in text_slices(batch, "text"):
-                for owner, text in zip(part.column("version").to_pylist(), utf8_of(part, "text"), strict=True):
-                    if len(text) >= LENGTH:
-                        data = np.frombuffer(text, np.uint8)
-                        keys, starts, sizes, again = pieces(data)
-                        found.append((keys, np.full(len(keys), owner), starts, sizes, again, data))
+            for owner, text in zip(part.column("version").to_pylist(), utf8_of(part, "text"), strict=True):
+                if len(text) >= LENGTH:
+                    data = np.frombuffer(text, np.uint8)
+                    keys, starts, sizes, again = pieces(data)
+                    found.append((keys, np.full(len(keys), owner), starts, sizes, again, data))
             if not found:
                 continue
             keys, owners, starts, sizes, again, texts = (np.concatenate(c) for c in zip(*found, strict=True))
