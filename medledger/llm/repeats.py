@@ -42,7 +42,9 @@ LENGTH = 200
 #: Bytes of the part that strings are filed under.
 PART = 50
 #: Bytes of text that a bucket is meant for.
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 16 << 20
+#: Bytes of pieces that a bucket files as one batch.
+BATCH_BYTES = 2 << 20
 #: Bytes of text whose pieces are held together before they go to their buckets.
 SLICE_BYTES = 8 << 20
 #: Pieces filed under one part that a level of a bucket may hold.
@@ -261,21 +263,30 @@ def _filed(most_alike: int):
             starts = _places(level.starts[which], sizes)
             yield rows(np.repeat(level.owners[which], sizes), starts, starts + LENGTH, level.strings(which)[0])
 
+    def added(family: Family, waiting: list[Level]) -> Iterator[pa.RecordBatch]:
+        if waiting:
+            done, leaving = family.add(Level.merged(waiting))
+            waiting.clear()
+            yield rows(*done.spans())
+            for level in leaving:
+                yield from one_by_one(level)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpacker, bucket, family = zstandard.ZstdDecompressor(), None, Family(most_alike)
+        unpacker, bucket, family, waiting = zstandard.ZstdDecompressor(), None, Family(most_alike), []
         for batch in batches:
             for row in range(batch.num_rows):
                 number = batch.column("bucket")[row].as_py()
                 if number != bucket:
+                    yield from added(family, waiting)
                     yield from (rows(*level.spans()) for level in family.levels)
                     bucket, family = number, Family(most_alike)
                 columns = [
                     np.frombuffer(unpacker.decompress(batch.column(name)[row].as_py()), kind) for name, kind in _COLUMNS.items()
                 ]
-                done, leaving = family.add(Level(*columns[:3], columns[3].astype(np.int64), *columns[4:]))
-                yield rows(*done.spans())
-                for level in leaving:
-                    yield from one_by_one(level)
+                waiting.append(Level(*columns[:3], columns[3].astype(np.int64), *columns[4:]))
+                if sum(len(level.data) for level in waiting) >= BATCH_BYTES:
+                    yield from added(family, waiting)
+        yield from added(family, waiting)
         yield from (rows(*level.spans()) for level in family.levels)
 
     return run
