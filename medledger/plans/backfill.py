@@ -23,6 +23,7 @@ from medledger.plans import silver
 from medledger.plans.settings import CLAIM_PATH_TAGS, UTC
 from medledger.sources.history_store import read_current, read_history, write_batch
 from medledger.sources.landing import tag_claims
+from medledger.sources.sinks import replace_table
 from medledger.sources.storage import new_work_dir
 from medledger.sources.tables import read_table
 
@@ -53,8 +54,11 @@ def replay(
         if n == 1:
             rows = first_load(batch, spec, run_ts)
         else:
+            # The merge reads its batch several times: one row per key is written first.
+            reduced = first_load(batch, spec, run_ts).select(*spec.columns)
+            incoming = replace_table(reduced, f"{new_work_dir(spark, 'incoming')}/{n}")
             current = read_current(spark, root, n - 1, spec)
-            rows = apply_batch(current, batch, spec, run_ts, null_safe=null_safe)
+            rows = apply_batch(current, incoming, spec, run_ts, null_safe=null_safe)
         write_batch(rows, root, n, spec)
     if spark is None:
         raise ValueError("replay needs at least one batch")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hmac
 import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -112,9 +113,13 @@ def deidentified(fact: DataFrame, patients: DataFrame, secret: str) -> DataFrame
     A patient's token is a digest keyed with ``secret``: lines of one patient stay
     together, but nobody without the secret can work out whose they are.  Keep the
     secret away from the extract; with the same one, later extracts have the same tokens.
+    It travels within a function, since query plans, and logs of them, show every literal.
     """
-    key = F.coalesce(F.concat(F.lit("="), "FK_PatientID"), F.lit(""))
-    inner = F.sha2(F.concat(F.lit(f"{secret}/inner/"), key), 256)
+
+    def token(patient: str | None) -> str:
+        key = "" if patient is None else f"={patient}"
+        return hmac.new(secret.encode(), key.encode(), "sha256").hexdigest()
+
     gender = _plain("gender")
     about = patients.select(
         F.col("patient_key").alias("FK_PatientID"),
@@ -123,7 +128,7 @@ def deidentified(fact: DataFrame, patients: DataFrame, secret: str) -> DataFrame
     )
     age = F.year("ServiceDate") - F.col("_born")
     return fact.join(about, "FK_PatientID", "left").select(
-        F.sha2(F.concat(F.lit(f"{secret}/outer/"), inner), 256).alias("patient_token"),
+        F.udf(token, "string", useArrow=True)("FK_PatientID").alias("patient_token"),
         "gender",
         F.when(age >= 0, F.least(age, F.lit(90))).cast("int").alias("age"),
         F.year("ServiceDate").alias("service_year"),

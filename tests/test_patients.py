@@ -72,6 +72,7 @@ def test_research_extract_names_nobody(spark):
     def extract(secret):
         rows = patients.deidentified(lines, known, secret)
         assert not {"TransactionID", "FK_PatientID", "ServiceDate", "dob"} & set(rows.columns)
+        assert secret not in rows._jdf.queryExecution().toString()
         return rows.collect()
 
     one = extract("made up for this test")
