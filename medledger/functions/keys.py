@@ -6,7 +6,7 @@ hospital's extract is qualified with the source tag.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,3 +36,8 @@ def prefixed_key(raw, source, prefixes: Mapping[str, str], default: str) -> Colu
     for tag, value in reversed(list(prefixes.items())):
         prefix = F.when(src == F.lit(tag), F.lit(value)).otherwise(prefix)
     return F.concat(prefix, _col(raw))
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """Hex SHA-256 of all values of a row; rows have the same one only if they are equal."""
+    return F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in columns])), 256)

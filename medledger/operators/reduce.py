@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from medledger.functions.keys import row_digest
 from medledger.functions.quality import null_count
 
 
@@ -39,12 +40,11 @@ def latest_per_key(
     recency column; without it only completeness and the tie-break apply.
     """
     cols = list(columns)
-    texts = F.array(*[F.col(c).cast("string") for c in cols])
     marked = df.select(
         *cols,
         null_count(cols).alias("_nulls"),
         F.xxhash64(*cols).alias("_tie"),
-        F.when(F.col(key).isNull(), F.sha2(F.to_json(texts), 256)).alias("_unkeyed"),
+        F.when(F.col(key).isNull(), row_digest(cols)).alias("_unkeyed"),
     )
     order = [F.col("_nulls"), F.col("_tie")]
     if order_by is not None:
