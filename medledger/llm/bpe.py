@@ -50,6 +50,41 @@ def _byte_characters() -> list[str]:
     return [chr(b) if b in shown else chr(next(rest)) for b in range(256)]
 
 
+#: Letters and numbers that Unicode 16.0 added to 15.1.  Vocabularies of this kind split words by 16.0, Python knows 15.1.
+_ADDED = """
+1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D40-10D49 10D4A-10D65 10D6F-10D85 10EC2-10EC4 11380-11389 1138B-1138B
+1138E-1138E 11390-113B5 113B7-113B7 113D1-113D1 113D3-113D3 116D0-116E3 11BC0-11BE0 11BF0-11BF9 13460-143FA 16100-1611D
+16130-16139 16D40-16D6C 16D70-16D79 18CFF-18CFF 1CCF0-1CCF9 1E5D0-1E5ED 1E5F0-1E5F0 1E5F1-1E5FA
+"""
+#: Capital letters added since 15.1: first, last, steps between them, and how far off the small letter is.
+_CAPITALS = [
+    (0x1C89, 0x1C89, 1, 1),
+    (0xA7CB, 0xA7CB, 1, 0x264 - 0xA7CB),
+    (0xA7CC, 0xA7CE, 2, 1),
+    (0xA7D2, 0xA7D4, 2, 1),
+    (0xA7DA, 0xA7DA, 1, 1),
+    (0xA7DC, 0xA7DC, 1, 0x19B - 0xA7DC),
+    (0x10D50, 0x10D65, 1, 0x20),
+    (0x16EA0, 0x16EB8, 1, 0x1B),
+]
+_SMALL = {c: c + off for first, last, step, off in _CAPITALS for c in range(first, last + 1, step)}
+
+
+def _as_class(codes: list[int]) -> str:
+    """The inside of a character class with these code points, given in order."""
+    starts = [c for c, before in zip(codes, [-1, *codes], strict=False) if c != before + 1]
+    ends = [c for c, after in zip(codes, [*codes[1:], -1], strict=True) if c + 1 != after]
+    return "".join(f"\\U{a:08X}-\\U{b:08X}" for a, b in zip(starts, ends, strict=True))
+
+
+def _recent_characters() -> tuple[str, str]:
+    """Letters and numbers that Python does not know but ``regex`` may, and those of them that count as symbols."""
+    added = [range(int(a, 16), int(b, 16) + 1) for a, b in (r.split("-") for r in _ADDED.split())]
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])))
+    recent = [ord(c) for c in known if unicodedata.category(c) == "Cn"] or [0x10FFFF]
+    return _as_class(recent), _as_class([c for c in recent if not any(c in r for r in added)] or [0x10FFFF])
+
+
 class WordBpe:
     """Encoder and decoder for a vocabulary file in the ``tokenizers`` JSON format.
 
@@ -66,7 +101,11 @@ class WordBpe:
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         split = next(p for p in data["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self._words = regex.compile(split["pattern"]["Regex"])
+        pattern = split["pattern"]["Regex"]
+        self._words = regex.compile(pattern)
+        recent, symbols = _recent_characters()
+        self._recent = regex.compile(f"[{recent}]")
+        self._words_with_recent = regex.compile("(?V1)" + re.sub(r"\\p\{[LN]\}", lambda m: f"[{m[0]}--[{symbols}]]", pattern))
         self.names = {i: n.encode() for n, i in [*names.items(), *self.special.items()]}
 
         self._bytes = _byte_characters()
@@ -182,7 +221,9 @@ class WordBpe:
             if piece.isascii():
                 words_of[piece] = find(piece.lower())
             else:  # lower-casing goes by single characters: a final sigma has no form of its own
-                words_of[piece] = find(unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower())
+                lower = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
+                recent = self._recent.search(lower)
+                words_of[piece] = self._words_with_recent.findall(lower.translate(_SMALL)) if recent else find(lower)
         new, shown = {}, self._bytes
         for word in {w for words in words_of.values() for w in words} - known.keys():
             text = word if word.isascii() and word.isprintable() else "".join([shown[b] for b in word.encode()])

@@ -74,3 +74,15 @@ def test_chunks_are_spliced_where_the_whole_text_breaks(text):
         model = f.read()
     small = token_counts.PieceCounter(model, chunk=40, overlap=3)
     assert small.count([text]) == [len(sentencepiece.SentencePieceProcessor(model_proto=model).encode(text))]
+
+
+def test_every_character_splits_words_as_in_the_library():
+    """All of the first two planes and the tags, each between two letters."""
+    with open(WORDS, encoding="utf-8") as file:
+        spec = file.read()
+    library, own = Tokenizer.from_str(spec), bpe.WordBpe(spec)
+    codes = [*range(0xD800), *range(0xE000, 0x20000), *range(0xE0000, 0xE0200)]
+    for first in range(0, len(codes), 20_000):
+        texts = [f"a{chr(c)}b" for c in codes[first : first + 20_000]]
+        found = [list(struct.unpack(f"<{len(ids) // 4}I", ids)) for ids in own.encode(texts)]
+        assert found == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
