@@ -7,8 +7,9 @@ A load config lists one entry per source table: its hospital, table, load type
 2. finds, per entry, the date the last logged load ran (``1900-01-01`` if never),
 3. copies the entry's rows: every row for a full load, rows whose watermark column is
    on or after that date for an incremental one (a NULL watermark never loads),
-4. keeps the previous run's extract under ``archive/yyyy/MM/dd`` before replacing it, and
-5. appends one audit row per completed entry.
+4. keeps the previous run's extract under ``archive/yyyy/MM/dd`` before replacing it, in a
+   folder that tells when that extract had been loaded, and
+5. appends one audit row per completed entry, with the rows counted as they were written.
 
 Only the config and its per-entry watermarks are collected to the driver (one row
 per source table); the copies themselves run as Spark jobs, several at a time.  An
@@ -26,7 +27,7 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from medledger.functions.dates import ts_literal, utc_date
@@ -44,6 +45,8 @@ AUDIT_SCHEMA = (
 AUDIT_COLUMNS = ("data_source", "tablename", "numberofrowscopied", "watermarkcolumnname", "loaddate")
 # Loads run at once; each is an independent Spark job.
 PARALLEL_LOADS = 4
+#: How archive folders state the time (UTC) at which an extract was loaded.
+STAMP = "%Y%m%dT%H%M%S%f"
 
 
 def active_entries(config: DataFrame) -> DataFrame:
@@ -133,10 +136,29 @@ def extract_path(bronze_root: str, entry: LoadEntry) -> str:
     return f"{bronze_root}/{entry.targetpath}/{entry.tablename.split('.', 1)[-1]}"
 
 
-def archive_path(bronze_root: str, entry: LoadEntry, run_ts: dt.datetime) -> str:
-    """Where the run of ``run_ts`` keeps the extract that it replaces, apart from other runs' of that day."""
+def archive_path(bronze_root: str, entry: LoadEntry, run_ts: dt.datetime, loaded: dt.datetime | None) -> str:
+    """Where the run of ``run_ts`` keeps the extract that it replaces.
+
+    The folder below the day tells when that extract was loaded.  If nobody knows, it
+    gets the time of the run that found it.
+    """
     table = entry.tablename.split(".", 1)[-1]
-    return f"{bronze_root}/{entry.targetpath}/archive/{run_ts:%Y/%m/%d/%H%M%S%f}/{table}"
+    moment = loaded or run_ts
+    moment = moment.astimezone(dt.timezone.utc) if moment.tzinfo else moment
+    stamp = moment.strftime(STAMP) + ("" if loaded else "-found")
+    return f"{bronze_root}/{entry.targetpath}/archive/{run_ts:%Y/%m/%d}/{stamp}/{table}"
+
+
+def run_note_path(bronze_root: str, targetpath: str, table: str) -> str:
+    """Where an extract's folder notes which run wrote it."""
+    return f"{bronze_root}/{targetpath}/runs/{table}"
+
+
+def write_counted(rows: DataFrame, path: str) -> int:
+    """Replace the extract at ``path``; the rows are counted while they are written."""
+    seen = Observation()
+    write_parquet(rows.observe(seen, F.count(F.lit(1)).alias("copied")), path)
+    return seen.get["copied"]
 
 
 def extract_entry(
@@ -149,14 +171,14 @@ def extract_entry(
     never archives it.
     """
     target = extract_path(bronze_root, entry)
-    note = f"{bronze_root}/{entry.targetpath}/runs/{entry.tablename.split('.', 1)[-1]}"
+    note = run_note_path(bronze_root, entry.targetpath, entry.tablename.split(".", 1)[-1])
     run = run_ts.isoformat()
     noted = spark.read.parquet(note).first() if path_exists(spark, note) else None
     if path_exists(spark, target) and (noted is None or noted["run"] != run):
-        write_parquet(spark.read.parquet(target), archive_path(bronze_root, entry, run_ts), "overwrite")
+        loaded = dt.datetime.fromisoformat(noted["run"]) if noted else None
+        write_parquet(spark.read.parquet(target), archive_path(bronze_root, entry, run_ts, loaded), "overwrite")
     write_parquet(spark.range(1).select(F.lit(run).alias("run")), note, "overwrite")
-    written = replace_table(entry_rows(spark, source_dir, entry), target)
-    return written.count()
+    return write_counted(entry_rows(spark, source_dir, entry), target)
 
 
 def logged_this_run(spark: SparkSession, audit_path: str, run_ts: dt.datetime) -> set[tuple[str, str]]:

@@ -6,17 +6,19 @@ replaces the provider and department snapshots, and publishes the billing tables
 A hospital whose load is switched off keeps the rows that it has.
 
 Should a silver history be lost, ``history_from_archive`` rebuilds it from the extracts
-that earlier loads have archived.
+that loads have left in bronze and its archive.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medledger.functions.dates import ts_literal
 from medledger.operators.history import apply_batch, first_load, history_of_batches
 from medledger.plans import gold, ingest, silver
 from medledger.sources import history_store
@@ -76,15 +78,30 @@ def refresh(
     })
 
 
+def _loaded(stamp: Column) -> Column:
+    """The time in an archive folder's name, as a timestamp."""
+    parts = F.regexp_replace(stamp, r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)(\d{6})$", "$1-$2-$3T$4:$5:$6.$7Z")
+    return parts.cast("timestamp")
+
+
 def history_from_archive(spark: SparkSession, bronze_root: str, name: str, target: str) -> DataFrame:
-    """Rebuild the history ``name`` from all archived extracts and write it to ``target``.
+    """Rebuild the history ``name`` from all extracts below ``bronze_root`` and write it to ``target``.
 
-    All extracts are read at once; the folder's date says when each was loaded.  Extracts
-    of one day count as one load, whichever hospital they are from.
+    Archived extracts tell when they were loaded by their folders, and those of the last
+    loads, which no later one has archived yet, by the note beside them.  All are read at
+    once.  Extracts of one run count as one load, whichever hospital they are from.
     """
     spec, shape = HISTORIES[name]
-    archived = spark.read.parquet(f"{bronze_root}/*/archive/*/*/*/*/{name}")
-    day = F.regexp_extract(F.col("_metadata.file_path"), r"/archive/(\d{4}/\d\d/\d\d)/", 1)
-    loaded = F.timestamp_micros(F.unix_date(F.to_date(day, "yyyy/MM/dd")).cast("bigint") * 86_400_000_000)
-    rows = shape(archived.select("*", loaded.alias("_loaded")), also=("_loaded",))
-    return replace_table(history_of_batches(rows, "_loaded", spec), target)
+    file = F.col("_metadata.file_path")
+    found = []
+    if path_exists(spark, archived := f"{bronze_root}/*/archive/*/*/*/*/{name}"):
+        stamp = F.regexp_extract(file, r"/archive/\d{4}/\d\d/\d\d/(\d{8}T\d{12})", 1)
+        found.append(spark.read.parquet(archived).select("*", _loaded(stamp).alias("_loaded")))
+    if path_exists(spark, notes := ingest.run_note_path(bronze_root, "*", name)):
+        runs = spark.read.parquet(notes).select(F.regexp_extract(file, r"([^/]+)/runs/[^/]+/[^/]+$", 1), "run").collect()
+        for folder, run in runs:  # one for each hospital
+            if path_exists(spark, extract := f"{bronze_root}/{unquote(folder)}/{name}"):
+                found.append(spark.read.parquet(extract).withColumn("_loaded", ts_literal(dt.datetime.fromisoformat(run))))
+    if not found:
+        raise FileNotFoundError(f"no extract of {name} below {bronze_root}")
+    return replace_table(history_of_batches(shape(found, also=("_loaded",)), "_loaded", spec), target)

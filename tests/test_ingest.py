@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from medledger.plans import ingest
@@ -97,6 +98,16 @@ def test_every_earlier_extract_is_archived(spark, tmp_path):
     assert spark.read.parquet(f"{bronze}/hosb/departments").count() == 3
 
 
+def test_a_failed_copy_logs_nothing(spark, tmp_path):
+    rows = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("made up for this test"))).otherwise(F.col("id")).alias("id"))
+    entry = ingest.LoadEntry("hos-b", "dbo.departments", "Full", None, "hosb", ingest.NEVER_LOADED)
+    with pytest.raises(Exception, match="made up for this test"):
+        ingest.log_load(spark, f"{tmp_path}/audit", entry, ingest.write_counted(rows, f"{tmp_path}/copy"), RUN)
+    assert not (tmp_path / "audit").exists()
+    assert ingest.write_counted(spark.range(3), f"{tmp_path}/copy") == 3
+    assert ingest.write_counted(spark.range(0), f"{tmp_path}/copy") == 0
+
+
 def test_restart_never_archives_its_own_attempt(spark, tmp_path):
     folder = str(tmp_path)
     config, logs = setup_tables(spark, folder)

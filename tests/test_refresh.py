@@ -81,6 +81,38 @@ def test_two_refreshes_merge_changes_and_keep_what_is_switched_off(spark, tmp_pa
     assert [r["Amount"] for r in history.filter(~F.col("is_current")).collect()] == [20.0]
 
 
+def test_a_lost_history_comes_back_from_real_loads(spark, tmp_path):
+    folder = str(tmp_path)
+    config = spark.createDataFrame(
+        [("hos-a", "dbo.transactions", "Incremental", "ModifiedDate", 1, "hosa"), ("hos-b", "dbo.transactions", "Full", None, 1, "hosb")],
+        "datasource string, tablename string, loadtype string, watermark string, is_active int, targetpath string",
+    )
+    ingest.seed_audit_log(
+        spark.createDataFrame([], "data_source string, tablename string, numberofrowscopied int, watermarkcolumnname string, loaddate timestamp"),
+        f"{folder}/audit",
+    )
+    # The last two loads are of one day, and only the newest extract has T2.
+    runs = [dt.datetime(2024, 2, 1, 6, 30, tzinfo=UTC), dt.datetime(2024, 2, 3, 6, tzinfo=UTC), dt.datetime(2024, 2, 3, 18, 0, 0, 5, tzinfo=UTC)]
+    sources = [
+        [line("T1", 10.0, D(2024, 1, 2), "hos-a"), line("T1", 50.0, D(2024, 1, 2), "hos-b")],
+        [line("T1", 11.0, D(2024, 2, 2), "hos-a"), line("T1", 50.0, D(2024, 1, 2), "hos-b")],
+        [line("T1", 12.0, D(2024, 2, 3), "hos-a"), line("T2", 20.0, D(2024, 2, 3), "hos-a")],
+    ]
+    copied = []
+    for run, rows in zip(runs, sources, strict=True):
+        spark.createDataFrame(rows, TRANSACTION).write.mode("overwrite").parquet(f"{folder}/emr_transactions.parquet")
+        logged = ingest.run_metadata_load(spark, folder, config, f"{folder}/audit", f"{folder}/bronze", run)
+        copied.append({r["data_source"]: r["numberofrowscopied"] for r in logged.collect()})
+    assert copied == [{"hos-a": 1, "hos-b": 1}, {"hos-a": 1, "hos-b": 1}, {"hos-a": 2, "hos-b": 0}]
+    found = refresh.history_from_archive(spark, f"{folder}/bronze", "transactions", f"{folder}/rebuilt")
+    stamps = found.select("TransactionID", "Amount", F.unix_micros("audit_insertdate"), "is_current").collect()
+    at = [int(r.timestamp()) * 1_000_000 + r.microsecond for r in runs]
+    assert sorted(map(tuple, stamps)) == [
+        ("T1-hos-a", 10.0, at[0], False), ("T1-hos-a", 11.0, at[1], False), ("T1-hos-a", 12.0, at[2], True),
+        ("T1-hos-b", 50.0, at[0], True), ("T2-hos-a", 20.0, at[2], True),
+    ]
+
+
 def test_one_pass_gives_the_history_of_single_loads(spark, tmp_path):
     spec = HistorySpec(key="id", columns=("id", "value", "changed"), order_by="changed")
     days = [dt.datetime(2024, m, 1, tzinfo=UTC) for m in (1, 2, 3)]
