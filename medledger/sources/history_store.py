@@ -49,3 +49,8 @@ def read_current(spark: SparkSession, table_dir: str, n: int, spec: HistorySpec)
 def read_history(spark: SparkSession, table_dir: str, n: int, spec: HistorySpec) -> DataFrame:
     """Every stored version after batch ``n``: expired ones and the current ones."""
     return _stored(spark, table_dir, spec, lambda b, flag: ((b <= n) & ~flag) | ((b == n) & flag))
+
+
+def read_batch(spark: SparkSession, table_dir: str, n: int, spec: HistorySpec) -> DataFrame:
+    """The versions that batch ``n`` expired, and all that were current after it."""
+    return _stored(spark, table_dir, spec, lambda b, flag: b == n)

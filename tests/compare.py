@@ -30,8 +30,10 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, list):
-        return tuple(v)
+    if isinstance(v, dict):
+        return tuple(map(_norm, v.values()))
+    if isinstance(v, (list, tuple)):
+        return tuple(map(_norm, v))
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 import medledger.plans as plans
-from medledger.plans import backfill, claims, codesets, gold, ingest, quality, receivables, reports, revenue, silver
+from medledger.plans import backfill, bills, claims, codesets, gold, ingest, monthly_fact, quality, receivables, reports, revenue, silver
 from tests.compare import assert_same_rows, write_without_ties
 from tests.conftest import data_dir
 
@@ -85,6 +85,8 @@ JOBS = {
     "receivables_by_day": receivables.receivables_by_day_report,
     "accounts_payable_credits": receivables.payable_credits_report,
     "claims_typed_load": claims.typed_claims_load,
+    "patient_bills": bills.patient_bills,
+    "fact_by_service_month": monthly_fact.fact_by_service_month,
     "star_schema_build": gold.star_schema_build,
 }
 
