@@ -8,8 +8,10 @@ these differ, so very short lines must be equal; a leaf may hold any number of t
 beside unrelated lines.  Variants meet by the hashes of the sections they agree in, so lines
 are never compared in pairs.
 
-A line that occurs in many documents, itself or as variants, is dropped wherever an earlier
-document (by id) has it or a variant, so shared text stays in the corpus once.  A long line
+Of lines that occur in many documents, themselves or as variants, one of each template
+stays, in its first document (by id); variants of it in later documents are dropped, and so
+are its own repeats there.  Variants are judged by lines that stay: a line is never dropped
+for the sake of one that is dropped itself, so shared text stays in the corpus.  A long line
 hardly recurs by chance: it is dropped from the second document on, but only if it is the
 same in every character other than white space.  To tell whether documents are many, the
 first few of each line and of each set of agreeing sections are enough, so no task ever
@@ -24,6 +26,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, pairwise
 
 import pyarrow as pa
@@ -106,7 +109,10 @@ def _first_documents(rows: DataFrame, key: str, number: int) -> DataFrame:
 
 
 def _templates(lines: DataFrame, least_documents: int) -> DataFrame:
-    """Masked lines that occur in enough documents, themselves or as variants: ``line, first``."""
+    """Masked lines that occur in enough documents, themselves or as variants: ``line, first``.
+
+    ``first`` is the document in which the line stays, NULL if a variant stays in its place.
+    """
     document = F.struct("id", "version").alias("document")
     leaves = lines.groupBy("leaf").count().where(F.col("count") >= least_documents).select("leaf")
     common = lines.select("id", "version", "leaf", "line", "sections").join(leaves, "leaf", "left_semi")
@@ -119,19 +125,54 @@ def _templates(lines: DataFrame, least_documents: int) -> DataFrame:
         .where(F.size("documents") > 1)
     )
     variants = keyed.select("line", "agreement").distinct().join(shared, "agreement")
-    return (
+    recurring = (
         variants.select("line", F.explode("documents").alias("document"))
         .union(own.select("line", document))
         .distinct()
         .groupBy("line")
-        .agg(F.count("*").alias("documents"), F.min("document").alias("first"))
+        .agg(F.count("*").alias("documents"))
         .where(F.col("documents") >= least_documents)
-        .drop("documents")
+        .select("line")
     )
+    found = own.groupBy("line").agg(F.min(document).alias("first")).join(recurring, "line", "left_semi").checkpoint()
+    members = keyed.select("line", "agreement").distinct().join(found, "line")
+    return _without(found, _replaced(members)).select("line", F.when(~F.col("gone"), F.col("first")).alias("first"))
+
+
+def _without(found: DataFrame, replaced: DataFrame) -> DataFrame:
+    """``found`` with a flag ``gone`` for the lines in ``replaced``."""
+    marks = replaced.select("line", F.lit(True).alias("gone"))
+    return found.join(marks, "line", "left").withColumn("gone", F.coalesce("gone", F.lit(False)))
+
+
+def _replaced(members: DataFrame) -> DataFrame:
+    """Lines of which a variant stays that came in an earlier document.
+
+    ``members`` has a row ``line, agreement, first`` for each set of agreeing sections.  In
+    every pass, lines that are first in all their sets stay and replace later lines of these
+    sets; the others wait.  A pass settles at least the first line of every run of variants,
+    and as a rule a few passes settle all.
+    """
+    several = members.groupBy("agreement").agg(F.count("*").alias("n")).where("n > 1").select("agreement")
+    open_ = members.join(several, "agreement", "left_semi").checkpoint()
+    passes = []
+    while not open_.isEmpty():
+        lowest = open_.groupBy("agreement").agg(F.min("first").alias("lowest"))
+        stays = (
+            open_.join(lowest, "agreement")
+            .groupBy("line")
+            .agg(F.bool_and(F.col("first") == F.col("lowest")).alias("stays"))
+        )
+        judged = open_.join(stays, "line").checkpoint()
+        kept = judged.where("stays").groupBy("agreement").agg(F.min("first").alias("kept"))
+        gone = judged.where("NOT stays").join(kept, "agreement").where(F.col("kept") < F.col("first")).select("line").distinct().checkpoint()
+        passes.append(gone)
+        open_ = judged.where("NOT stays").join(gone, "line", "left_anti").select(*members.columns).checkpoint()
+    return reduce(DataFrame.union, passes) if passes else members.select("line").limit(0)
 
 
 def _later(lines: DataFrame, firsts: DataFrame, key: str) -> DataFrame:
-    """Occurrences of the keys in ``firsts`` outside the document that keeps them."""
+    """Occurrences of the keys in ``firsts`` outside the document that keeps them, if one does."""
     found = lines.select("id", "version", key, "numbers").join(firsts, key)
     return found.where(~F.struct("id", "version").eqNullSafe(F.col("first"))).select("id", "version", "numbers")
 
