@@ -30,8 +30,12 @@ from pyspark.sql import functions as F
 CHUNK_CHARS = 1 << 20
 #: Bytes from which equal payloads are stored once.
 REVISIT_BYTES = 100
+#: Shares into which the pages of one payload are dealt, so that no task gets all of them.
+SPREAD = 64
 
 _VERSION = "WARC/1.1"
+#: The standard's name for revisits that found an equal payload.
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BREAK = "\r\n"
 _END = _BREAK * 2
 
@@ -51,10 +55,11 @@ def records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", pay
         .groupBy("payload_digest")
         .agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
         .where("copies > 1 AND first IS NOT NULL")
-        .drop("copies")
+        .select("payload_digest", "first", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("share"))
     )
+    share = F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)).cast("int")
     repeats = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
-    return rows.join(shared, "payload_digest", "left").select(
+    return rows.withColumn("share", share).join(shared, ["payload_digest", "share"], "left").select(
         *rows.columns,
         F.when(repeats, "revisit").otherwise("response").alias("record_type"),
         F.when(repeats, F.col("first")).alias("refers_to"),
@@ -75,18 +80,23 @@ def write_archives(found: DataFrame, folder: str) -> None:
         )
     )
     segments = found.withColumn("record", F.expr("uuid()")).select(
-        "record", "page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", F.posexplode(chunks).alias("segment", "chunk")
+        "record", "page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to",
+        F.size(chunks).alias("segments"), F.posexplode(chunks).alias("segment", "chunk"),
     )
-    first = F.col("segment") == 0
+    first, revisit = F.col("segment") == 0, F.col("record_type") == "revisit"
+    parted = F.col("segments") > 1
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     field = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit(_BREAK))
     header = F.concat_ws(
         "",
         F.lit(_VERSION + _BREAK),
         field("WARC-Type", F.when(first, F.col("record_type")).otherwise("continuation")),
         field("WARC-Record-ID", F.concat(F.lit("<urn:uuid:"), F.when(first, F.col("record")).otherwise(F.expr("uuid()")), F.lit(">"))),
-        field("WARC-Segment-Origin-ID", F.concat(F.lit("<urn:uuid:"), F.col("record"), F.lit(">"))),
-        field("WARC-Segment-Number", F.col("segment") + 1),
-        field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        field("WARC-Segment-Origin-ID", F.when(~first, F.concat(F.lit("<urn:uuid:"), F.col("record"), F.lit(">")))),
+        field("WARC-Segment-Number", F.when(parted, F.col("segment") + 1)),
+        field("WARC-Segment-Total-Length", F.when(parted & (F.col("segment") == F.col("segments") - 1), F.col("payload_bytes"))),
+        field("WARC-Profile", F.when(revisit, F.lit(_SAME_PAYLOAD))),
+        field("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         field("WARC-Target-URI", F.regexp_replace("url", "[\\x00-\\x20\\x7F]", "%20")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("payload_digest"))),
         field("X-Payload-Length", F.col("payload_bytes")),
@@ -107,14 +117,15 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         F.substring("value", F.col("cut") + 4, F.length("value")).alias("rest"),
     )
     field = lambda name: F.regexp_extract("header", f"(?:^|\\n){name}: ([^\\r]*)\\r", 1)
+    optional = lambda name: F.nullif(field(name), F.lit(""))
     # The last record of a file still has the end mark that parts the others.
     rest, size = F.col("rest"), field("Content-Length").cast("long")
     return parts.select(
-        field("WARC-Segment-Origin-ID").alias("record"),
-        field("WARC-Segment-Number").cast("int").alias("segment"),
+        F.coalesce(optional("WARC-Segment-Origin-ID"), field("WARC-Record-ID")).alias("record"),
+        F.coalesce(optional("WARC-Segment-Number").cast("int"), F.lit(1)).alias("segment"),
         field("WARC-Type").alias("record_type"),
-        F.nullif(field("X-Page-ID"), F.lit("")).alias("page_id"),
-        F.nullif(field("X-Refers-To-Page-ID"), F.lit("")).alias("refers_to"),
+        optional("X-Page-ID").alias("page_id"),
+        optional("X-Refers-To-Page-ID").alias("refers_to"),
         field("X-Payload-Length").cast("long").alias("payload_bytes"),
         F.substring(field("WARC-Payload-Digest"), 8, 64).alias("payload_digest"),
         F.when(F.octet_length(rest) > size, F.substring(rest, F.lit(1), F.length(rest) - len(_END))).otherwise(rest).alias("chunk"),
