@@ -110,7 +110,7 @@ def write_archives(found: DataFrame, folder: str) -> None:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Chunks of all records: ``record, segment``, header fields and ``chunk``."""
+    """Chunks of all records: ``record, segment``, header fields, ``chunk`` and whether it is the ``whole`` payload."""
     texts = spark.read.option("lineSep", f"{_END}{_VERSION}{_BREAK}").text(folder)
     parts = texts.withColumn("cut", F.locate(_END, "value")).select(
         F.substring("value", F.lit(1), F.col("cut") + 1).alias("header"),
@@ -123,6 +123,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return parts.select(
         F.coalesce(optional("WARC-Segment-Origin-ID"), field("WARC-Record-ID")).alias("record"),
         F.coalesce(optional("WARC-Segment-Number").cast("int"), F.lit(1)).alias("segment"),
+        optional("WARC-Segment-Number").isNull().alias("whole"),
         field("WARC-Type").alias("record_type"),
         optional("X-Page-ID").alias("page_id"),
         optional("X-Refers-To-Page-ID").alias("refers_to"),
@@ -141,7 +142,8 @@ def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def close() -> dict:
         stated = current["payload_bytes"], current["payload_digest"]
-        if current["record_type"] == "response" and (size, digest.hexdigest()) != stated:
+        found = (current["size"], current["digest"]) if current["whole"] else (size, digest.hexdigest())
+        if current["record_type"] == "response" and found != stated:
             raise ValueError(f"the payload of {current['record']} is damaged")
         return {name: current[name] for name in _RESULT}
 
@@ -155,15 +157,25 @@ def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if current:
                     done.append(close())
                 current, digest, size = row, hashlib.sha256(), 0
-            data = chunk.as_buffer()
-            digest.update(data)
-            size += len(data)
+            if not row["whole"]:
+                data = chunk.as_buffer()
+                digest.update(data)
+                size += len(data)
         yield pa.RecordBatch.from_pylist(done, shape)
     if current:
         yield pa.RecordBatch.from_pylist([close()], shape)
 
 
 def payload_digests(chunks: DataFrame) -> DataFrame:
-    """Per record of ``read_archives``: its page, payload length and digest, type and reference."""
+    """Per record of ``read_archives``: its page, payload length and digest, type and reference.
+
+    A payload in one piece is digested where it is read; only pieces of larger ones move, to
+    meet in order.
+    """
     kinds = ", ".join(f"{n} {'bigint' if n == 'payload_bytes' else 'string'}" for n in _RESULT)
-    return chunks.repartition("record").sortWithinPartitions("record", "segment").mapInArrow(_digested, kinds)
+    digested = chunks.withColumns({
+        "digest": F.when(F.col("whole"), F.sha2("chunk", 256)),
+        "size": F.when(F.col("whole"), F.octet_length("chunk")),
+        "chunk": F.when(~F.col("whole"), F.col("chunk")),
+    })
+    return digested.repartition("record").sortWithinPartitions("record", "segment").mapInArrow(_digested, kinds)
