@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -30,6 +30,7 @@ from medledger.plans import gold, silver
 from medledger.plans.quality import strip_ws
 from medledger.plans.revenue import DENIED_STATUSES, PAID_STATUSES
 from medledger.plans.settings import CLAIM_TAG_SOURCES
+from medledger.sources.storage import new_work_dir
 from medledger.sources.tables import read_table
 
 CUTOFF = dt.date(2024, 12, 31)
@@ -55,8 +56,13 @@ def _classifier(categorical: list[str], numeric: list[str], label: str) -> Pipel
     return Pipeline(stages=[hasher, model])
 
 
-def _scored(fitted, rows: DataFrame, name: str) -> DataFrame:
-    out = fitted.transform(rows)
+def _scored(pipeline: Pipeline, rows: DataFrame, known: str, name: str) -> DataFrame:
+    """``rows`` with their predictions, learnt from those where ``known`` and not ``held_out``."""
+    folder = new_work_dir(rows.sparkSession, f"model-{name}")
+    training = rows.filter(F.col(known) & ~F.col("held_out"))
+    pipeline.fit(training).write().save(f"{folder}/model")
+    # A fitted model holds on to its session, which can't be sent to tasks once it has observed metrics; a stored one doesn't.
+    out = PipelineModel.load(f"{folder}/model").transform(rows)
     return out.withColumn(f"p_{name}", vector_to_array("probability")[1]).withColumn(
         f"predicted_{name}", F.col("prediction") == 1.0
     )
@@ -101,8 +107,7 @@ def payment_outcome(fact: DataFrame, cutoff: dt.date = CUTOFF, window_days: int
     ).withColumn("held_out", holdout(F.col("TransactionID")))
     categorical = ["f_source", "f_amount_type", "f_visit", "f_diagnosis", "f_provider", "f_procedure"]
     pipeline = _classifier(categorical, ["f_log_amount", "f_month"], "label")
-    fitted = pipeline.fit(rows.filter(F.col("outcome_known") & ~F.col("held_out")))
-    return _scored(fitted, rows, "paid_in_full").select(
+    return _scored(pipeline, rows, "outcome_known", "paid_in_full").select(
         "TransactionID", "datasource", "ServiceDate", "Amount", "outcome_known", "held_out",
         F.col("label").cast("boolean").alias("paid_in_full"),
         "p_paid_in_full", "predicted_paid_in_full",
@@ -149,8 +154,7 @@ def claim_denials(claims: DataFrame, transactions: DataFrame) -> DataFrame:
     rows = claim_features(claims, transactions).withColumn("held_out", holdout(F.col("ClaimID")))
     categorical = ["f_source", "f_payor", "f_payor_type", "f_amount_type", "f_lob", "f_procedure"]
     pipeline = _classifier(categorical, ["f_log_amount", "f_lag"], "label")
-    fitted = pipeline.fit(rows.filter(F.col("final_status") & ~F.col("held_out")))
-    return _scored(fitted, rows, "denied").select(
+    return _scored(pipeline, rows, "final_status", "denied").select(
         "ClaimID", "PayorID", "ClaimStatus", "final_status", "held_out",
         F.when(F.col("final_status"), F.col("label").cast("boolean")).alias("denied"),
         "p_denied", "predicted_denied",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from medledger.plans import models
@@ -65,6 +66,15 @@ def test_claim_denials_learn_a_planted_signal(spark):
     assert acc > 0.95
 
 
+def test_models_score_after_the_session_observed_metrics(spark, small_dir):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    for model, chance in ((models.payment_outcome_model, "p_paid_in_full"),):
+        scored = model(spark, small_dir)
+        assert scored.where(F.col(chance).between(0, 1)).count() == scored.count() > 0
+
+
 def test_payment_delay_follows_an_exact_line(spark):
     # Made-up payments: delays of 10, 12, 14 days in three consecutive months.
     rows = []
