@@ -70,7 +70,7 @@ def test_models_score_after_the_session_observed_metrics(spark, small_dir):
     seen = Observation()
     spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
     assert seen.get == {"n": 3}
-    for model, chance in ((models.payment_outcome_model, "p_paid_in_full"),):
+    for model, chance in ((models.payment_outcome_model, "p_paid_in_full"), (models.claim_denial_model, "p_denied")):
         scored = model(spark, small_dir)
         assert scored.where(F.col(chance).between(0, 1)).count() == scored.count() > 0
 
