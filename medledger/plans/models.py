@@ -10,7 +10,8 @@
 
 The classifiers are Spark MLlib logistic regressions over hashed categorical features
 (no dictionary of payors or providers is collected to the driver) plus a few numeric
-ones; training is a distributed aggregation.  The trend is fitted in closed form
+ones; training is a distributed aggregation.  The rows with their features are written
+before a model reads them, since it does so several times.  The trend is fitted in closed form
 from per-payor sums, one grouped aggregation with no per-payor loop.
 """
 
@@ -30,6 +31,7 @@ from medledger.plans import gold, silver
 from medledger.plans.quality import strip_ws
 from medledger.plans.revenue import DENIED_STATUSES, PAID_STATUSES
 from medledger.plans.settings import CLAIM_TAG_SOURCES
+from medledger.sources.sinks import replace_table
 from medledger.sources.storage import new_work_dir
 from medledger.sources.tables import read_table
 
@@ -58,7 +60,9 @@ def _classifier(categorical: list[str], numeric: list[str], label: str) -> Pipel
 
 def _scored(pipeline: Pipeline, rows: DataFrame, known: str, name: str) -> DataFrame:
     """``rows`` with their predictions, learnt from those where ``known`` and not ``held_out``."""
-    folder = new_work_dir(rows.sparkSession, f"model-{name}")
+    spark = rows.sparkSession
+    folder = new_work_dir(spark, f"model-{name}")
+    rows = replace_table(rows, f"{folder}/rows")
     training = rows.filter(F.col(known) & ~F.col("held_out"))
     pipeline.fit(training).write().save(f"{folder}/model")
     # A fitted model holds on to its session, which can't be sent to tasks once it has observed metrics; a stored one doesn't.
