@@ -63,7 +63,8 @@ def _scored(pipeline: Pipeline, rows: DataFrame, known: str, name: str) -> DataF
     spark = rows.sparkSession
     folder = new_work_dir(spark, f"model-{name}")
     rows = replace_table(rows, f"{folder}/rows")
-    training = rows.filter(F.col(known) & ~F.col("held_out"))
+    # Every step of the training adds up one vector of all weights for each partition.
+    training = rows.filter(F.col(known) & ~F.col("held_out")).coalesce(spark.sparkContext.defaultParallelism)
     pipeline.fit(training).write().save(f"{folder}/model")
     # A fitted model holds on to its session, which can't be sent to tasks once it has observed metrics; a stored one doesn't.
     out = PipelineModel.load(f"{folder}/model").transform(rows)
