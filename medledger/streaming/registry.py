@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from medledger.plans.codesets import SEARCH_BODY, flatten_details
 from medledger.plans.settings import RUN_DATE
-from medledger.streaming.common import with_trigger
+from medledger.streaming.common import paced, with_trigger
 
 RESPONSE_SCHEMA = (
     "request_kind string, request_key string, status int, body string, fetched_at timestamp"
@@ -54,15 +54,11 @@ def start_registry_bronze(
     bronze_path: str,
     checkpoint: str,
     run_date: dt.date = RUN_DATE,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start keeping the bronze registry extract up to date as responses land."""
-    responses = (
-        spark.readStream.schema(RESPONSE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(input_dir)
-    )
+    responses = paced(spark.readStream.schema(RESPONSE_SCHEMA), files_per_batch).parquet(input_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         bronze_from_state(batch, run_date).write.mode("overwrite").parquet(bronze_path)
