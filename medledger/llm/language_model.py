@@ -45,8 +45,10 @@ BUCKET_TOKENS = 2 << 20
 OFTEN = 100
 #: Share of a customer that each table gives to the parent, and weight of the parent in an empty restaurant.
 DISCOUNT, STRENGTH = 0.8, 1.0
-#: Moves of one customer of every word and restaurant; the first ones are not averaged.
+#: Sweeps over all customers; the first ones are not averaged.
 SWEEPS, UNSETTLED = 12, 6
+#: Turns of a sweep, in which words with more customers move several at once.
+TURNS = 64
 #: What the plain word counts that scores are compared with add to every count.
 ADDED = 0.1
 
@@ -215,45 +217,77 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dic
 
 
 def seat(
-    customers: np.ndarray, place: np.ndarray, chance: np.ndarray, spread: np.ndarray, random: np.random.Generator
+    customers: np.ndarray,
+    place: np.ndarray,
+    chance: np.ndarray,
+    spread: np.ndarray,
+    random: np.random.Generator,
+    serves: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Tables for the customers of each word: the average over later sweeps, and how many there are at last.
 
     ``place`` numbers the restaurants, ``chance`` is the parent's probability of the word, and
     ``spread`` says over how many buckets a restaurant is spread, of which this one sees its part.
-    A sweep takes one customer of every word from a table and seats it again, at a table that
-    serves the word with a chance that rises with its customers, or at a new one.
+    With ``serves``, the numbers of the words, the parent's probabilities follow the tables.
+
+    A sweep takes every customer from its table and seats it again, at a table that serves the
+    word with a chance that rises with its customers, or at a new one.  Words take their turns side
+    by side, one customer at a time; those with over ``TURNS`` customers move an equal part of them in each.
     """
     tables = np.ones(len(customers), np.int64)
     total, average = np.bincount(place, minlength=len(spread)), np.zeros(len(customers))
     moving = np.flatnonzero(customers > 1)
-    n, at, chance = customers[moving], place[moving], chance[moving]
-    word, sizes = np.arange(len(moving)), n.astype(np.float64)
-
-    def chosen(which: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """A table of each of some words, by weight."""
-        ends = np.cumsum(weights)
-        last = np.cumsum(np.bincount(word, minlength=len(moving))) - 1
-        begin = np.concatenate([[0.0], ends])[np.concatenate([[0], last + 1])[which]]
-        found = np.searchsorted(ends, begin + random.random(len(which)) * (ends[last[which]] - begin), "right")
-        return np.minimum(found, last[which])
+    moving = moving[np.argsort(-customers[moving], kind="stable")]
+    all_n, all_at, all_held = customers[moving], place[moving], np.ones(len(moving), np.int64)
+
+    def joined(sizes: np.ndarray, held: np.ndarray, mover: np.ndarray, seated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tables of the first words, and how many each has, when a customer of every ``mover`` is seated."""
+        at = all_at[: len(held)]
+        new = (STRENGTH + DISCOUNT * total[at] * spread[at]) * chance[moving[: len(held)]]
+        opens = random.random(len(mover)) * (new + seated - DISCOUNT * held)[mover] < new[mover]
+        ends, last = np.concatenate([[0.0], np.cumsum(sizes - DISCOUNT)]), np.cumsum(held)
+        begin, end = ends[last - held], ends[last]
+        joins = mover[~opens]
+        found = np.searchsorted(ends[1:], begin[joins] + random.random(len(joins)) * (end - begin)[joins], "right")
+        sizes = sizes + np.bincount(np.minimum(found, last[joins] - 1), minlength=len(sizes))
+        opened = np.bincount(mover[opens], minlength=len(held))
+        total[:] += np.bincount(at, opened, len(total)).astype(np.int64)
+        return np.insert(sizes, np.repeat(last, opened), 1), held + opened
+
+    def follow() -> np.ndarray:
+        return chance if serves is None else (np.bincount(serves, tables) / max(tables.sum(), 1))[serves]
+
+    # The first customers sit alone; the others come in groups that grow with those seated.
+    chance, sizes, done, seated = follow(), np.ones(len(moving), np.int64), [], 1
+    while active := np.searchsorted(-all_n, -seated):
+        held = all_held[:active]
+        done.append(sizes[held.sum() :])
+        coming = np.minimum(all_n[:active] - seated, seated // 8 + 1)
+        sizes, all_held[:active] = joined(sizes[: held.sum()], held, np.repeat(np.arange(active), coming), np.full(active, seated))
+        seated += seated // 8 + 1
+    sizes = np.concatenate([sizes, *reversed(done)])
+    tables[moving] = all_held
 
     for sweep in range(SWEEPS):
-        if len(moving):
-            left = chosen(np.arange(len(moving)), sizes)
-            sizes[left] -= 1
-            empty = left[sizes[left] == 0]
-            total -= np.bincount(at[word[empty]], minlength=len(total))
-            word, sizes = np.delete(word, empty), np.delete(sizes, empty)
-            held = np.bincount(word, minlength=len(moving))
-            new = (STRENGTH + DISCOUNT * total[at] * spread[at]) * chance
-            opens = random.random(len(moving)) * (new + n - 1 - DISCOUNT * held) < new
-            sizes[chosen(np.flatnonzero(~opens), sizes - DISCOUNT)] += 1
-            opening = np.flatnonzero(opens)
-            total += np.bincount(at[opening], minlength=len(total))
-            ends = np.cumsum(held)[opening]
-            word, sizes = np.insert(word, ends, opening), np.insert(sizes, ends, 1.0)
-            tables[moving] = np.bincount(word, minlength=len(moving))
+        chance, done = follow(), []
+        for turn in range(min(TURNS, all_n.max(initial=0))):
+            # Words with the most customers come first, so those that still move are the first ones.
+            active = np.searchsorted(-all_n, -turn)
+            n, at, held = all_n[:active], all_at[:active], all_held[:active]
+            done.append(sizes[held.sum() :])
+            sizes = sizes[: held.sum()]
+            moves = np.where(n > TURNS, (turn + 1) * n // TURNS - turn * n // TURNS, 1)
+            mover = np.repeat(np.arange(active), moves)
+            nth = np.arange(len(mover)) - (np.cumsum(moves) - moves)[mover]
+            low, high = nth * n[mover] // moves[mover], (nth + 1) * n[mover] // moves[mover]
+            customer = (np.cumsum(n) - n)[mover] + low + (random.random(len(mover)) * (high - low)).astype(np.int64)
+            sizes = sizes - np.bincount(np.searchsorted(np.cumsum(sizes), customer, "right"), minlength=len(sizes))
+            closed = np.bincount(np.repeat(np.arange(active), held)[sizes == 0], minlength=active)
+            sizes, held = sizes[sizes > 0], held - closed
+            total -= np.bincount(at, closed, len(total)).astype(np.int64)
+            sizes, all_held[:active] = joined(sizes, held, mover, n - moves)
+        sizes = np.concatenate([sizes, *reversed(done)])
+        tables[moving] = all_held
         if sweep >= UNSETTLED:
             average += tables / (SWEEPS - UNSETTLED)
     return average, tables
@@ -301,9 +335,8 @@ def _restaurants(word_buckets: int, spread: dict[int, int]):
             places, place = np.unique(before[learnt], return_inverse=True)
             words, word = np.unique(after[learnt], return_inverse=True)
             n = customers[learnt]
-            # Restaurants are dealt out at random, so a bucket's own words show how frequent each is.
-            chance = (np.bincount(word, n) / max(n.sum(), 1))[word]
-            average, tables = seat(n, place, chance, _spread_of(places, spread), np.random.default_rng(bucket))
+            # Restaurants are dealt out at random, so a bucket's own tables show how likely the parent serves each word.
+            average, tables = seat(n, place, np.ones(len(n)), _spread_of(places, spread), np.random.default_rng(bucket), word)
             own = np.zeros(len(customers), np.float32)
             own[learnt] = n - DISCOUNT * average
             for row, answer in zip(rows, np.split(own[pair], ends[:-1]), strict=True):

@@ -76,6 +76,18 @@ def test_tables_follow_their_expectation(monkeypatch):
         assert average.mean() == pytest.approx(expected(n), rel=0.02)
 
 
+def test_a_sweep_moves_every_customer(monkeypatch):
+    """The customers of a frequent word spread over as many tables as expected within a few sweeps."""
+    monkeypatch.setattr(language_model, "SWEEPS", 12)
+    many, n = 200, 1000
+    customers, ones = np.full(many, n), np.ones(many)
+    average, _ = language_model.seat(customers, np.arange(many), ones, np.ones(many, int), np.random.default_rng(1))
+    expected = 1.0
+    for seated in range(1, n):
+        expected += (language_model.STRENGTH + language_model.DISCOUNT * expected) / (language_model.STRENGTH + seated)
+    assert average.mean() == pytest.approx(expected, rel=0.15)
+
+
 def test_real_documents(spark, medium_dir):
     found = queries.language_model_scores(spark, medium_dir).collect()
     rows = [tuple(r) for r in spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text").collect()]
