@@ -472,11 +472,15 @@ def score(documents: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
     totals = known.where("slice is null").select(*(F.sum(F.col("totals")[i]) for i in range(4))).first()
     totals = [t or 0.0 for t in totals]
 
+    def apart(rows: DataFrame) -> DataFrame:
+        """Rows by slice in so many partitions that a task seldom holds several slices."""
+        return rows.repartition(4 * buckets, "slice")
+
     def told(rows: DataFrame, name: str) -> DataFrame:
-        rows = rows.where("slice is not null").groupBy("slice")
+        rows = apart(rows.where("slice is not null")).groupBy("slice")
         return rows.agg(F.sort_array(F.collect_list(F.struct("at", "numbers"))).alias(name))
 
-    joined = reduce(lambda a, b: a.join(b, "slice"), (slices.drop("often"), told(seated, "pairs"), told(known, "known")))
+    joined = reduce(lambda a, b: a.join(b, "slice"), (apart(slices.drop("often")), told(seated, "pairs"), told(known, "known")))
     parts = joined.mapInArrow(_scored(*totals), f"id {kind}, `row` bigint, n_tokens bigint, n_known bigint, base_score double, score double")
     sums = parts.groupBy("row").agg(F.first("id").alias(id_col), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
     return sums.select(id_col, "n_tokens", "n_known", F.lit(int(totals[0])).cast("long").alias("train_tokens"), "base_score", "score")
