@@ -430,6 +430,11 @@ def _scored(tokens: float, words: float, customers: float, tables: float):
     return run
 
 
+def _met(rows: DataFrame, buckets: int) -> DataFrame:
+    """Every bucket in a partition of its own: what a task holds is then bound by the size of a bucket."""
+    return rows.repartitionById(buckets, F.col("bucket").cast("int")).sortWithinPartitions("bucket")
+
+
 def score(documents: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col, n_tokens, n_known, train_tokens, base_score, score``.
 
@@ -457,18 +462,15 @@ def score(documents: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
     large = slices.select(F.inline("often")).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") > BUCKET_TOKENS // 2).collect()
     spread = {r["word"] % (1 << 64): 2 * r["n"] // BUCKET_TOKENS + 1 for r in large}
 
-    def met(rows: DataFrame, n: int) -> DataFrame:
-        return rows.repartition(n, "bucket").sortWithinPartitions("bucket")
-
     coded = slices.drop("ids", "rows", "often")
     pairs = coded.mapInArrow(
         _pairs(buckets, spread), "bucket bigint, at bigint, before binary, after binary, counts binary, slice bigint"
     )
     passed = "bucket bigint, at bigint, words binary, numbers binary, slice bigint"
-    seated = written(met(pairs, buckets).mapInArrow(_restaurants(word_buckets, spread), passed), "pairs")
+    seated = written(_met(pairs, buckets).mapInArrow(_restaurants(word_buckets, spread), passed), "pairs")
     asked = coded.mapInArrow(_asked(word_buckets), passed).unionByName(seated.where("slice is null"))
     answers = "slice bigint, at bigint, numbers binary, totals array<double>"
-    known = written(met(asked, word_buckets).mapInArrow(_parent(word_buckets), answers), "words")
+    known = written(_met(asked, word_buckets).mapInArrow(_parent(word_buckets), answers), "words")
     totals = known.where("slice is null").select(*(F.sum(F.col("totals")[i]) for i in range(4))).first()
     totals = [t or 0.0 for t in totals]
 

@@ -48,6 +48,11 @@ def test_nothing_to_learn_from(spark):
     assert language_model.score(documents.limit(0), F.lit(True)).count() == 0
 
 
+def test_buckets_do_not_share_a_task(spark):
+    met = language_model._met(spark.range(640).selectExpr("id % 64 as bucket"), 64)
+    assert met.groupBy(F.spark_partition_id()).agg(F.count_distinct("bucket").alias("n")).where("n = 1").count() == 64
+
+
 def test_long_text_in_pieces():
     text = b"word " * 900_000 + b"end"
     pieces = list(language_model._pieces(text))
