@@ -58,7 +58,7 @@ def replay(
             reduced = first_load(batch, spec, run_ts).select(*spec.columns)
             incoming = replace_table(reduced, f"{new_work_dir(spark, 'incoming')}/{n}")
             current = read_current(spark, root, n - 1, spec)
-            rows = apply_batch(current, incoming, spec, run_ts, null_safe=null_safe)
+            rows = apply_batch(current, incoming, spec, run_ts, null_safe=null_safe, reduced=True)
         write_batch(rows, root, n, spec)
     if spark is None:
         raise ValueError("replay needs at least one batch")

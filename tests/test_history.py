@@ -123,6 +123,14 @@ def test_result_does_not_depend_on_partitioning(spark):
     assert stored(other) == base
 
 
+def test_a_reduced_batch_is_not_reduced_again(spark):
+    start = first_load(batch(spark, FIRST), SPEC, T1).localCheckpoint()
+    reduced = first_load(batch(spark, SECOND), SPEC, T2).select(*SPEC.columns).localCheckpoint()
+    out = apply_batch(start, reduced, SPEC, T2, reduced=True)
+    assert "Window" not in out._jdf.queryExecution().executedPlan().toString()
+    assert stored(out) == stored(run_two(spark))
+
+
 @pytest.mark.parametrize("null_safe", [True, False])
 def test_broadcast_and_shuffled_merges_agree(spark, null_safe):
     def merged():
