@@ -104,11 +104,23 @@ def _unpack(packed: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(data.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+def _pack_repeated(values: np.ndarray) -> bytes:
+    """Compressed bytes of an array with few different values: these once, and the place of each in that list."""
+    different = np.unique(values)
+    listed = _pack(different)
+    return len(listed).to_bytes(4, "little") + listed + _pack(np.searchsorted(different, values).astype(np.uint32))
+
+
+def _unpack_repeated(packed: bytes, kind: str) -> np.ndarray:
+    end = 4 + int.from_bytes(packed[:4], "little")
+    return _unpack(packed[4:end], kind)[_unpack(packed[end:], "<u4")]
+
+
 # Slices
 
 
 def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices of texts: distinct words, the most frequent first, and all tokens as places in that list."""
+    """Slices of texts: distinct words by hash, their places in that list, the most frequent first, and all tokens as ranks."""
     first = TaskContext.get().partitionId() << 33
     row, number = first, first
     held: list[tuple] = []
@@ -125,7 +137,7 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths, last = np.concatenate(lengths), np.array([last for *_, last in held])
         tokens = np.insert(np.concatenate(hashes), np.cumsum(lengths)[last], END)
         words, places, counts = np.unique(np.concatenate([[END], tokens]), return_inverse=True, return_counts=True)
-        order = np.argsort(-counts, kind="stable")
+        order = np.argsort(-counts, kind="stable").astype(np.uint32)
         rank = np.empty(len(order), np.uint32)
         rank[order] = np.arange(len(order))
         often = order[counts[order] >= OFTEN]
@@ -134,7 +146,8 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "rows": [[r for r, *_ in held]],
             "learn": [[learn for _, learn, *_ in held]],
             "lengths": [(lengths + last).tolist()],
-            "words": pa.array([_pack(words[order])], pa.binary()),
+            "words": pa.array([_pack(words)], pa.binary()),
+            "places": pa.array([_pack(order)], pa.binary()),
             "tokens": pa.array([_pack(rank[places])], pa.binary()),
             "often": pa.ListArray.from_arrays(
                 pa.array([0, len(often)], pa.int32()),
@@ -163,20 +176,22 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Slice:
-    """A coded slice with its distinct pairs, both words and pairs in the order of their hashes."""
+    """A coded slice with its distinct pairs, both words and pairs in the order of their hashes.
+
+    The hashes themselves take up much of a slice and may be left out of ``row`` where only places count.
+    """
 
     def __init__(self, row: dict) -> None:
-        words = _unpack(row["words"], "<u8")
-        order = np.argsort(words)
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        tokens = place[_unpack(row["tokens"], "<u4")]
-        self.words, self.tokens = words[order], tokens[1:]
+        places = _unpack(row["places"], "<u4").astype(np.int64)
+        tokens = places[_unpack(row["tokens"], "<u4")]
+        self.tokens = tokens[1:]
+        if "words" in row:
+            self.words = _unpack(row["words"], "<u8")
         self.lengths = np.array(row["lengths"])
         learn = np.repeat(row["learn"], self.lengths)
-        self.counts = np.bincount(self.tokens[learn], minlength=len(words))
-        pairs, self.pair = np.unique(tokens[:-1] * len(words) + self.tokens, return_inverse=True)
-        self.before, self.after = np.divmod(pairs, len(words))
+        self.counts = np.bincount(self.tokens[learn], minlength=len(places))
+        pairs, self.pair = np.unique(tokens[:-1] * len(places) + self.tokens, return_inverse=True)
+        self.before, self.after = np.divmod(pairs, len(places))
         self.pair_counts = np.bincount(self.pair[learn], minlength=len(pairs))
 
 
@@ -345,7 +360,7 @@ def _restaurants(word_buckets: int, spread: dict[int, int]):
                         "bucket": pa.nulls(1, pa.int64()),
                         "at": [row["at"]],
                         "words": pa.nulls(1, pa.binary()),
-                        "numbers": pa.array([_pack(answer)], pa.binary()),
+                        "numbers": pa.array([_pack_repeated(answer)], pa.binary()),
                         "slice": [row["slice"]],
                     }
                 )
@@ -392,6 +407,8 @@ def _parent(word_buckets: int):
             average, _ = seat(n, alone, chance, np.array([word_buckets]), np.random.default_rng(bucket))
             totals = [sums[0].sum(), float(np.count_nonzero(sums[0])), sums[1].sum(), average.sum()]
             sums[1][served] -= DISCOUNT * average
+            # Every learnt word but an end has a successor, so this leaves zeros, which take no room.
+            sums[2] -= sums[0]
             yield _answers([None], [0], [None], [totals])
             for row, which in zip(rows, np.split(word, ends[:-1]), strict=True):
                 if row["slice"] is not None:
@@ -412,9 +429,10 @@ def _scored(tokens: float, words: float, customers: float, tables: float):
         for batch in batches:
             for at, row in enumerate(_rows([batch.drop_columns(["ids"])])):
                 found = Slice(row)
-                own = np.concatenate([_unpack(a["numbers"], "<f4") for a in row["pairs"]])
+                own = np.concatenate([_unpack_repeated(a["numbers"], "<f4") for a in row["pairs"]])
                 told = np.concatenate([_unpack(a["numbers"], "<f8,<f8,<f8,<f8").view("<f8").reshape(-1, 4) for a in row["known"]])
-                count, served, seated, held = told.T
+                count, served, more, held = told.T
+                seated = count + more
                 parent = (served + (STRENGTH + DISCOUNT * tables) / (words + 1)) / (STRENGTH + customers)
                 score = own + (STRENGTH + DISCOUNT * held[found.before]) * parent[found.after]
                 score = np.log10(score / (STRENGTH + seated[found.before]))
@@ -452,7 +470,7 @@ def score(documents: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
     texts = documents.select(F.col(id_col).alias("id"), learn.alias("learn"), F.col(text_col).alias("text"))
     shape = (
         f"ids array<{kind}>, slice bigint, `rows` array<bigint>, learn array<boolean>, lengths array<bigint>,"
-        " words binary, tokens binary, often array<struct<word: bigint, n: bigint>>"
+        " words binary, places binary, tokens binary, often array<struct<word: bigint, n: bigint>>"
     )
     slices = written(texts.mapInArrow(_coded, shape), "slices")
     n_tokens = slices.select(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
@@ -482,7 +500,7 @@ def score(documents: DataFrame, learn: Column, id_col: str = "doc_id", text_col:
         rows = apart(rows.where("slice is not null")).groupBy("slice")
         return rows.agg(F.sort_array(F.collect_list(F.struct("at", "numbers"))).alias(name))
 
-    joined = reduce(lambda a, b: a.join(b, "slice"), (apart(slices.drop("often")), told(seated, "pairs"), told(known, "known")))
+    joined = reduce(lambda a, b: a.join(b, "slice"), (apart(slices.drop("often", "words")), told(seated, "pairs"), told(known, "known")))
     parts = joined.mapInArrow(_scored(*totals), f"id {kind}, `row` bigint, n_tokens bigint, n_known bigint, base_score double, score double")
     sums = parts.groupBy("row").agg(F.first("id").alias(id_col), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
     return sums.select(id_col, "n_tokens", "n_known", F.lit(int(totals[0])).cast("long").alias("train_tokens"), "base_score", "score")

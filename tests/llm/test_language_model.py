@@ -53,6 +53,13 @@ def test_buckets_do_not_share_a_task(spark):
     assert met.groupBy(F.spark_partition_id()).agg(F.count_distinct("bucket").alias("n")).where("n = 1").count() == 64
 
 
+def test_repeated_numbers_take_little_room():
+    values = np.random.default_rng(1).choice(np.float32([0.2, 1.7333, 5.0667, 91.4]), 50_000)
+    packed = language_model._pack_repeated(values)
+    assert np.array_equal(language_model._unpack_repeated(packed, "<f4"), values)
+    assert len(packed) < 0.5 * len(language_model._pack(values))
+
+
 def test_long_text_in_pieces():
     text = b"word " * 900_000 + b"end"
     pieces = list(language_model._pieces(text))
