@@ -179,9 +179,10 @@ class Slice:
     """A coded slice with its distinct pairs, both words and pairs in the order of their hashes.
 
     The hashes themselves take up much of a slice and may be left out of ``row`` where only places count.
+    Without ``pairs``, only its words are counted.
     """
 
-    def __init__(self, row: dict) -> None:
+    def __init__(self, row: dict, pairs: bool = True) -> None:
         places = _unpack(row["places"], "<u4").astype(np.int64)
         tokens = places[_unpack(row["tokens"], "<u4")]
         self.tokens = tokens[1:]
@@ -190,9 +191,10 @@ class Slice:
         self.lengths = np.array(row["lengths"])
         learn = np.repeat(row["learn"], self.lengths)
         self.counts = np.bincount(self.tokens[learn], minlength=len(places))
-        pairs, self.pair = np.unique(tokens[:-1] * len(places) + self.tokens, return_inverse=True)
-        self.before, self.after = np.divmod(pairs, len(places))
-        self.pair_counts = np.bincount(self.pair[learn], minlength=len(pairs))
+        if pairs:
+            different, self.pair = np.unique(tokens[:-1] * len(places) + self.tokens, return_inverse=True)
+            self.before, self.after = np.divmod(different, len(places))
+            self.pair_counts = np.bincount(self.pair[learn], minlength=len(different))
 
 
 def _share(hashes: np.ndarray, parts: np.ndarray | int) -> np.ndarray:
@@ -216,7 +218,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
-    """Rows sorted by bucket, bucket by bucket."""
+    """Rows with those of a bucket side by side, bucket by bucket."""
     bucket, rows = None, []
     for row in _rows(batches):
         if row["bucket"] != bucket:
@@ -249,63 +251,82 @@ def seat(
     word with a chance that rises with its customers, or at a new one.  Words take their turns side
     by side, one customer at a time; those with over ``TURNS`` customers move an equal part of them in each.
     """
-    tables = np.ones(len(customers), np.int64)
-    total, average = np.bincount(place, minlength=len(spread)), np.zeros(len(customers))
+    total = np.bincount(place, minlength=len(spread))
+    # A lone customer always has one table, so only the other words are kept track of.
     moving = np.flatnonzero(customers > 1)
     moving = moving[np.argsort(-customers[moving], kind="stable")]
-    all_n, all_at, all_held = customers[moving], place[moving], np.ones(len(moving), np.int64)
+    all_n, all_at, all_held, average = customers[moving], place[moving], np.ones(len(moving), np.int64), np.zeros(len(moving))
+    if serves is None:
+        chance = chance[moving]
+    else:
+        served = serves[moving]
+        alone = np.bincount(serves)
+        alone -= np.bincount(served, minlength=len(alone))
 
     def joined(sizes: np.ndarray, held: np.ndarray, mover: np.ndarray, seated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tables of the first words, and how many each has, when a customer of every ``mover`` is seated."""
         at = all_at[: len(held)]
-        new = (STRENGTH + DISCOUNT * total[at] * spread[at]) * chance[moving[: len(held)]]
+        new = (STRENGTH + DISCOUNT * total[at] * spread[at]) * chance[: len(held)]
         opens = random.random(len(mover)) * (new + seated - DISCOUNT * held)[mover] < new[mover]
-        ends, last = np.concatenate([[0.0], np.cumsum(sizes - DISCOUNT)]), np.cumsum(held)
+        ends, last = np.zeros(len(sizes) + 1), np.cumsum(held)
+        np.cumsum(sizes - DISCOUNT, out=ends[1:])
         begin, end = ends[last - held], ends[last]
         joins = mover[~opens]
         found = np.searchsorted(ends[1:], begin[joins] + random.random(len(joins)) * (end - begin)[joins], "right")
-        sizes = sizes + np.bincount(np.minimum(found, last[joins] - 1), minlength=len(sizes))
+        np.add.at(sizes, np.minimum(found, last[joins] - 1), 1)
         opened = np.bincount(mover[opens], minlength=len(held))
-        total[:] += np.bincount(at, opened, len(total)).astype(np.int64)
+        np.add.at(total, at[mover[opens]], 1)
         return np.insert(sizes, np.repeat(last, opened), 1), held + opened
 
     def follow() -> np.ndarray:
-        return chance if serves is None else (np.bincount(serves, tables) / max(tables.sum(), 1))[serves]
+        if serves is None:
+            return chance
+        tables = alone + np.bincount(served, all_held, len(alone))
+        return (tables / max(tables.sum(), 1))[served]
 
     # The first customers sit alone; the others come in groups that grow with those seated.
+    # What is done is copied, since a view would keep the whole array of its turn.
     chance, sizes, done, seated = follow(), np.ones(len(moving), np.int64), [], 1
     while active := np.searchsorted(-all_n, -seated):
         held = all_held[:active]
-        done.append(sizes[held.sum() :])
+        done.append(sizes[held.sum() :].copy())
         coming = np.minimum(all_n[:active] - seated, seated // 8 + 1)
         sizes, all_held[:active] = joined(sizes[: held.sum()], held, np.repeat(np.arange(active), coming), np.full(active, seated))
         seated += seated // 8 + 1
     sizes = np.concatenate([sizes, *reversed(done)])
-    tables[moving] = all_held
 
+    # Words with the most customers come first, so those that still move in a turn are the first ones.
+    large, still = np.searchsorted(-all_n, -TURNS), np.searchsorted(-all_n, -np.arange(TURNS))
+    begins = np.cumsum(all_n) - all_n
     for sweep in range(SWEEPS):
         chance, done = follow(), []
         for turn in range(min(TURNS, all_n.max(initial=0))):
-            # Words with the most customers come first, so those that still move are the first ones.
-            active = np.searchsorted(-all_n, -turn)
+            active = still[turn]
             n, at, held = all_n[:active], all_at[:active], all_held[:active]
-            done.append(sizes[held.sum() :])
+            done.append(sizes[held.sum() :].copy())
             sizes = sizes[: held.sum()]
-            moves = np.where(n > TURNS, (turn + 1) * n // TURNS - turn * n // TURNS, 1)
+            moves = np.ones(active, np.int64)
+            moves[:large] = (turn + 1) * n[:large] // TURNS - turn * n[:large] // TURNS
             mover = np.repeat(np.arange(active), moves)
-            nth = np.arange(len(mover)) - (np.cumsum(moves) - moves)[mover]
-            low, high = nth * n[mover] // moves[mover], (nth + 1) * n[mover] // moves[mover]
-            customer = (np.cumsum(n) - n)[mover] + low + (random.random(len(mover)) * (high - low)).astype(np.int64)
-            sizes = sizes - np.bincount(np.searchsorted(np.cumsum(sizes), customer, "right"), minlength=len(sizes))
-            closed = np.bincount(np.repeat(np.arange(active), held)[sizes == 0], minlength=active)
-            sizes, held = sizes[sizes > 0], held - closed
-            total -= np.bincount(at, closed, len(total)).astype(np.int64)
+            low, span = np.zeros(len(mover), np.int64), n[mover]
+            # Customers of a large word that move together come from equal parts of all of them.
+            several = mover[: moves[:large].sum()]
+            nth = np.arange(len(several)) - (np.cumsum(moves[:large]) - moves[:large])[several]
+            low[: len(several)] = nth * n[several] // moves[several]
+            span[: len(several)] = (nth + 1) * n[several] // moves[several] - low[: len(several)]
+            customer = begins[mover] + low + (random.random(len(mover)) * span).astype(np.int64)
+            np.subtract.at(sizes, np.searchsorted(np.cumsum(sizes), customer, "right"), 1)
+            empty = np.flatnonzero(sizes == 0)
+            closed = np.searchsorted(np.cumsum(held), empty, "right")
+            sizes, held = np.delete(sizes, empty), held - np.bincount(closed, minlength=active)
+            np.subtract.at(total, at[closed], 1)
             sizes, all_held[:active] = joined(sizes, held, mover, n - moves)
         sizes = np.concatenate([sizes, *reversed(done)])
-        tables[moving] = all_held
         if sweep >= UNSETTLED:
-            average += tables / (SWEEPS - UNSETTLED)
-    return average, tables
+            average += all_held / (SWEEPS - UNSETTLED)
+    averages, tables = np.ones(len(customers)), np.ones(len(customers), np.int64)
+    averages[moving], tables[moving] = average, all_held
+    return averages, tables
 
 
 def _spread_of(words: np.ndarray, spread: dict[int, int]) -> np.ndarray:
@@ -316,6 +337,33 @@ def _spread_of(words: np.ndarray, spread: dict[int, int]) -> np.ndarray:
     return found
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in order, and the place of each value in that list; takes less room than ``np.unique``."""
+    order = np.argsort(values)
+    values = values[order]
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    values, place = values[new], np.empty(len(values), np.uint32)
+    place[order] = np.cumsum(new, dtype=np.uint32) - np.uint32(1)
+    return values, place
+
+
+def _merged(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Different pairs of all rows with their customers, the place of each row's pairs among them, and where rows end.
+
+    Both words of a pair are read again for the result, as a bucket has far more pairs than different ones.
+    """
+    keys = [_unpack(row["before"], "<u8") * _MIX + _unpack(row["after"], "<u8") for row in rows]
+    ends, keys = np.cumsum([len(k) for k in keys]), np.concatenate(keys)
+    different, pair = _numbered(keys)
+    before, after, customers = np.empty_like(different), np.empty_like(different), np.zeros(len(different), np.int64)
+    for row, which in zip(rows, np.split(pair, ends[:-1]), strict=True):
+        before[which] = _unpack(row.pop("before"), "<u8")
+        after[which] = _unpack(row.pop("after"), "<u8")
+        customers[which] += _unpack(row.pop("counts"), "<u4")
+    return before, after, customers, pair, ends
+
+
 def _pairs(buckets: int, spread: dict[int, int]):
     """Slices to rows with the pairs that each bucket owns."""
 
@@ -335,24 +383,14 @@ def _restaurants(word_buckets: int, spread: dict[int, int]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, rows in _gathered(batches):
-            ends = []
-            before, after, counts = [], [], []
-            for row in rows:
-                before.append(_unpack(row.pop("before"), "<u8"))
-                after.append(_unpack(row.pop("after"), "<u8"))
-                counts.append(_unpack(row.pop("counts"), "<u4"))
-                ends.append(len(before[-1]))
-            before, after, ends = np.concatenate(before), np.concatenate(after), np.cumsum(ends)
-            _, first, pair = np.unique(before * _MIX + after, return_index=True, return_inverse=True)
-            customers = np.bincount(pair, np.concatenate(counts)).astype(np.int64)
-            before, after = before[first], after[first]
+            before, after, customers, pair, ends = _merged(rows)
             learnt = np.flatnonzero(customers)
-            places, place = np.unique(before[learnt], return_inverse=True)
-            words, word = np.unique(after[learnt], return_inverse=True)
-            n = customers[learnt]
+            places, place = _numbered(before[learnt])
+            words, word = _numbered(after[learnt])
+            n, own = customers[learnt], np.zeros(len(customers), np.float32)
+            del before, after, customers
             # Restaurants are dealt out at random, so a bucket's own tables show how likely the parent serves each word.
             average, tables = seat(n, place, np.ones(len(n)), _spread_of(places, spread), np.random.default_rng(bucket), word)
-            own = np.zeros(len(customers), np.float32)
             own[learnt] = n - DISCOUNT * average
             for row, answer in zip(rows, np.split(own[pair], ends[:-1]), strict=True):
                 yield pa.RecordBatch.from_pydict(
@@ -381,7 +419,7 @@ def _asked(word_buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            found = Slice(row)
+            found = Slice(row, pairs=False)
             columns = {"words": found.words, "numbers": found.counts.astype(np.float64)}
             yield from _dealt(_share(found.words, word_buckets), columns, slice=[row["slice"]])
 
@@ -450,7 +488,7 @@ def _scored(tokens: float, words: float, customers: float, tables: float):
 
 def _met(rows: DataFrame, buckets: int) -> DataFrame:
     """Every bucket in a partition of its own: what a task holds is then bound by the size of a bucket."""
-    return rows.repartitionById(buckets, F.col("bucket").cast("int")).sortWithinPartitions("bucket")
+    return rows.repartitionById(buckets, F.col("bucket").cast("int"))
 
 
 def score(documents: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 from functools import cache
 
@@ -100,6 +101,18 @@ def test_a_sweep_moves_every_customer(monkeypatch):
     assert average.mean() == pytest.approx(expected, rel=0.15)
 
 
+def test_seating_takes_room_for_its_customers_only():
+    """Words that are done in a turn leave nothing behind but their own tables."""
+    customers = np.arange(20_000) % 64 + 1
+    many, ones = np.arange(len(customers)), np.ones(len(customers))
+    tracemalloc.start()
+    try:
+        language_model.seat(customers, many, ones, np.ones(len(customers), int), np.random.default_rng(1))
+        assert tracemalloc.get_traced_memory()[1] < 5 * 8 * customers.sum()
+    finally:
+        tracemalloc.stop()
+
+
 def test_real_documents(spark, medium_dir):
     found = queries.language_model_scores(spark, medium_dir).collect()
     rows = [tuple(r) for r in spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text").collect()]
